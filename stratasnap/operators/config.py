@@ -17,6 +17,22 @@ def _blank_to_null(c):
     return F.when(c.isNull() | (c == ""), F.lit(None)).otherwise(c)
 
 
+def _env_expr(default_env: str):
+    return F.coalesce(_blank_to_null(F.col("environment")), F.lit(default_env))
+
+
+def _base_path_expr(default_env: str):
+    folder = F.coalesce(_blank_to_null(F.col("folder_name")), F.col("database_name"))
+    env = _env_expr(default_env)
+    return F.concat(clean_file_name(folder), F.lit("/"), clean_file_name(env), F.lit("/"))
+
+
+def base_paths(databases: DataFrame, default_env: str = DEFAULT_ENV) -> DataFrame:
+    """``<folder>/<environment>/`` of every listed database, active or not."""
+    return databases.select("database_name", _env_expr(default_env).alias("environment"),
+                            _base_path_expr(default_env).alias("base_path"))
+
+
 def resolve_targets(databases: DataFrame, default_env: str = DEFAULT_ENV) -> Logged:
     """Active databases with environment, sanitised base path and availability.
 
@@ -24,14 +40,11 @@ def resolve_targets(databases: DataFrame, default_env: str = DEFAULT_ENV) -> Log
     default (an empty value counts as unset). Missing and offline
     databases are reported as WARN events.
     """
-    env = F.coalesce(_blank_to_null(F.col("environment")), F.lit(default_env))
-    folder = F.coalesce(_blank_to_null(F.col("folder_name")), F.col("database_name"))
     state = F.col("state_desc")
     targets = databases.filter(F.col("is_active")).select(
         "database_name",
-        env.alias("environment"),
-        F.concat(clean_file_name(folder), F.lit("/"), clean_file_name(env), F.lit("/"))
-        .alias("base_path"),
+        _env_expr(default_env).alias("environment"),
+        _base_path_expr(default_env).alias("base_path"),
         F.when(state == "ONLINE", "online").when(state.isNull(), "missing")
         .otherwise("offline").alias("availability"),
     )
