@@ -56,21 +56,31 @@ def manifest_folders(text: Column) -> Column:
     return F.transform(ok, lambda a: F.lower(F.array_join(a, "/")))
 
 
-def managed_folders(snapshot: DataFrame, published: DataFrame) -> DataFrame:
-    """Union of the new (snapshot) and old (published) manifests' folders, lower case.
+def hashed_published(published: DataFrame) -> DataFrame:
+    """``(path, published_hash, text)`` of raw published files (content as bytes)."""
+    text = decode_published(F.col("content"))
+    return published.select("path", text_hash(text).alias("published_hash"), text.alias("text"))
 
-    Without a manifest row in the snapshot nothing is managed.
-    """
+
+def managed_folders_of(snapshot: DataFrame, pub: DataFrame) -> DataFrame:
+    """Folders from the snapshot's manifest and the published one (``pub``: path, text)."""
     new = snapshot.filter(F.col("object_type") == "Manifest").select(
         F.lower("relative_path").alias("_p"), F.col("content").alias("_new"))
-    old = published.select(F.lower("path").alias("_p"),
-                           decode_published(F.col("content")).alias("_old"))
+    old = pub.select(F.lower("path").alias("_p"), F.col("text").alias("_old"))
     j = new.join(old, "_p", "left")
     both = F.concat(manifest_folders(F.col("_new")),
                     F.coalesce(manifest_folders(F.col("_old")), F.array().cast("array<string>")))
     return j.select(F.explode(both).alias("folder")).distinct()
 
 
+def managed_folders(snapshot: DataFrame, published: DataFrame) -> DataFrame:
+    """Union of the new (snapshot) and old (published) manifests' folders, lower case.
+
+    Without a manifest row in the snapshot nothing is managed.
+    """
+    return managed_folders_of(snapshot, hashed_published(published))
+
+
 def _folder_prefixes(path: Column) -> Column:
     """Every lower-cased prefix of ``path`` that ends just before a '/'."""
     lp = F.lower(path)
@@ -92,22 +102,16 @@ def _in_managed(rows: DataFrame, folders: DataFrame, path_col: str) -> DataFrame
     return rows.join(pref, rows[path_col] == pref["_path"], "left").drop("_path")
 
 
-def _published_side(published: DataFrame) -> DataFrame:
-    return published.select(
-        F.col("path").alias("pub_path"), F.lower("path").alias("_k"),
-        text_hash(decode_published(F.col("content"))).alias("published_hash"))
-
-
-def diff_snapshot(snapshot: DataFrame, published: DataFrame,
-                  folders: DataFrame | None = None) -> DataFrame:
-    """Every snapshot path and published file: unchanged, changed, missing, extra, ignored."""
-    folders = managed_folders(snapshot, published) if folders is None else folders
+def diff_hashed(snapshot: DataFrame, pub: DataFrame) -> DataFrame:
+    """As ``diff_snapshot``, from published rows already reduced to (path, hash, text)."""
+    folders = managed_folders_of(snapshot, pub)
     snap = snapshot.select(F.col("relative_path").alias("snap_path"),
                            F.lower("relative_path").alias("_k"),
                            text_hash(F.col("content")).alias("snapshot_hash"))
-    j = snap.join(_published_side(published), "_k", "full_outer")
-    only_pub = j.filter(F.col("snap_path").isNull())
-    only_pub = _in_managed(only_pub, folders, "pub_path")
+    side = pub.select(F.col("path").alias("pub_path"), F.lower("path").alias("_k"),
+                      "published_hash")
+    j = snap.join(side, "_k", "full_outer")
+    only_pub = _in_managed(j.filter(F.col("snap_path").isNull()), folders, "pub_path")
     extra = F.col("managed_folder").isNotNull() & managed_extension(F.col("pub_path"))
     pub_rows = only_pub.select(
         F.col("pub_path").alias("path"),
@@ -122,6 +126,15 @@ def diff_snapshot(snapshot: DataFrame, published: DataFrame,
     return snap_rows.unionByName(pub_rows)
 
 
+def diff_snapshot(snapshot: DataFrame, published: DataFrame) -> DataFrame:
+    """Every snapshot path and published file: unchanged, changed, missing, extra, ignored."""
+    return diff_hashed(snapshot, hashed_published(published))
+
+
+def drift_check_hashed(snapshot: DataFrame, pub: DataFrame) -> DataFrame:
+    return diff_hashed(snapshot, pub).filter(F.col("status") != "ignored").select("path", "status")
+
+
 def drift_check(snapshot: DataFrame, published: DataFrame) -> DataFrame:
     """``(path, status)`` for every snapshot path and every extra published file."""
     return diff_snapshot(snapshot, published).filter(F.col("status") != "ignored") \
