@@ -452,3 +452,20 @@ def ordered_join_expr(value: Column, order: list[Column], sep: str = ", ") -> Co
     from ..functions.text import ordered_join
 
     return ordered_join(value, order, sep)
+
+
+def part_digests(lines: DataFrame, key: str, rows_per_part: int) -> DataFrame:
+    """Per part of ``rows_per_part`` rows: first and last key and a digest of its text."""
+    part = ((F.col("row_no") - 1) / rows_per_part).cast("bigint") + 1
+    return lines.groupBy(part.cast("int").alias("part_no")).agg(
+        F.min(key).alias("first_key"), F.max(key).alias("last_key"),
+        F.sha2(F.array_join(F.transform(F.sort_array(F.collect_list(
+            F.struct("row_no", "line"))), lambda r: r["line"]), "\n"), 256).alias("digest"))
+
+
+def changed_parts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Parts whose text differs between two exports (or that exist in only one)."""
+    o = old.select("part_no", F.col("digest").alias("_old"))
+    j = new.join(o, "part_no", "full_outer")
+    return j.filter(~F.col("digest").eqNullSafe(F.col("_old"))).select(
+        "part_no", F.col("first_key"), F.col("last_key"))

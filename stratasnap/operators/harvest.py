@@ -293,6 +293,10 @@ class Catalog:
     def relations(self) -> dict[str, DataFrame]:
         return dict(self.__dict__)
 
+    def persist(self) -> "Catalog":
+        """Keep every relation once computed; a whole export reuses them many times."""
+        return Catalog(**{k: v.persist() for k, v in self.relations().items()})
+
 
 def restrict_to(df: DataFrame, databases: DataFrame | None) -> DataFrame:
     """Keep rows of the listed databases (a DataFrame with ``database_name``)."""

@@ -23,6 +23,8 @@ def build_session(master: str = "local[8]", app: str = "stratasnap",
     settings = dict(RECOMMENDED_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings["spark.ui.enabled"] = "false"
+    if master.startswith("local"):
+        settings["spark.driver.memory"] = "16g"
     settings.update(conf or {})
     for k, v in settings.items():
         builder = builder.config(k, v)
