@@ -478,19 +478,23 @@ def statements(cat: Catalog, objects_all: DataFrame) -> DataFrame:
         _names(cat).select("database_name", F.col("object_id").alias("major_id"), "object_type"),
         ["database_name", "major_id"])
     checks = render_checks(cat).filter(F.col("nocheck_stmt").isNotNull())
+    def several(df: DataFrame, stmts: list[tuple[int, str]]) -> DataFrame:
+        """Several statements of one row in one pass: no union branch per statement."""
+        arr = F.array(*[F.struct(F.lit(sec).alias("section"), empty.alias("sort_key"),
+                                 F.col(c).alias("stmt")) for sec, c in stmts])
+        return df.select("database_name", F.lit("object").alias("kind"),
+                         F.col("object_id").cast("string").alias("object_key"), F.inline(arr))
+
     parts = [
-        obj(tables, 0, empty, "ansi_stmt"),
-        obj(tables.withColumn("qi", F.lit("SET QUOTED_IDENTIFIER ON")), 1, empty, "qi"),
-        obj(tables, 2, empty, "create_stmt"),
+        several(tables.withColumn("qi", F.lit("SET QUOTED_IDENTIFIER ON")),
+                [(0, "ansi_stmt"), (1, "qi"), (2, "create_stmt")]),
         obj(idx.filter(F.col("object_type") == "U"), 3, F.coalesce("index_name", empty)),
         obj(render_foreign_keys(cat), 4, F.coalesce("foreign_key_name", empty),
             key="parent_object_id"),
         obj(checks, 5, F.coalesce("constraint_name", empty), "nocheck_stmt",
             key="parent_object_id"),
         obj(props.filter(F.col("object_type") == "U"), 6, F.col("sort_key"), key="major_id"),
-        obj(mods, 0, empty, "ansi_stmt"),
-        obj(mods, 1, empty, "qi_stmt"),
-        obj(mods, 2, empty, "definition_stmt"),
+        several(mods, [(0, "ansi_stmt"), (1, "qi_stmt"), (2, "definition_stmt")]),
         obj(render_trigger_states(cat, objects_all), 3, empty),
         obj(idx.filter(F.col("object_type") == "V"), 4, F.coalesce("index_name", empty)),
         obj(props.filter(F.col("object_type") != "U"), 5, F.col("sort_key"), key="major_id"),
