@@ -271,8 +271,9 @@ def number_rows(df: DataFrame, order: list[Column], row_no: str = "row_no") -> D
     monotonically increasing id then encodes (partition, position). That
     result is checkpointed, because range bounds come from sampling and a
     second evaluation must see the same partitions. Offsets are the running
-    sum of per-partition counts: one row per partition, so the broadcast
-    side is bounded by the partition count, not by the data.
+    sum of per-partition counts, computed on the driver from one count per
+    partition: the broadcast side is bounded by the partition count, not
+    by the data.
     """
     from ..session import checkpoint_dir
 
@@ -284,15 +285,16 @@ def number_rows(df: DataFrame, order: list[Column], row_no: str = "row_no") -> D
     )
     part = F.shiftright(F.col("_rid"), 33)
     local = F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1))
-    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_off"))
-    numbered = tagged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(
-        row_no, (F.coalesce(F.col("_off"), F.lit(0)) + local + 1).cast("bigint")
-    ).drop("_rid", "_part", "_off")
+    counts = sorted(tuple(r) for r in tagged.groupBy(part.alias("_part")).agg(
+        F.count(F.lit(1)).alias("_n")).collect())
+    offsets, running = [], 0
+    for p, n in counts:
+        offsets.append((p, running))
+        running += n
+    table = df.sparkSession.createDataFrame(offsets or [(0, 0)], "_part long, _off long")
+    numbered = tagged.withColumn("_part", part).join(F.broadcast(table), "_part")
+    return numbered.withColumn(row_no, (F.col("_off") + local + 1).cast("bigint")) \
+        .drop("_rid", "_part", "_off")
 
 
 def parse_max_rows(setting) -> int:
