@@ -37,7 +37,8 @@ def scanned_specs(t: Tables) -> Logged:
 def _found_spec(t: Tables, database: str, schema: str, table: str) -> DataFrame:
     """The spec row matched to its table, whatever the spec's active flag."""
     spec = _spec_rows(t, database, schema, table)
-    tables = harvest.kept_objects(t.catalog_objects, "schema_name", "object_name").filter(
+    objects = t.catalog_objects.filter(F.lower("database_name") == database.lower())
+    tables = harvest.kept_objects(objects, "schema_name", "object_name").filter(
         (F.col("object_type") == "U") & (F.lower("database_name") == database.lower())
         & (F.lower("schema_name") == schema.lower()) & (F.lower("object_name") == table.lower()))
     return spec.select(*data.SPEC_KEY).join(
@@ -47,11 +48,13 @@ def _found_spec(t: Tables, database: str, schema: str, table: str) -> DataFrame:
 
 def table_layout(t: Tables, database: str, schema: str, table: str) -> ExportLayout:
     """Exported columns, masks, identity and row order of one configured table."""
-    found = _found_spec(t, database, schema, table)
-    items = data.explode_column_lists(_spec_rows(t, database, schema, table))
-    cols = harvest.harvest_columns(t.catalog_objects, t.catalog_columns)
+    in_db = F.lower("database_name") == database.lower()
+    objects = t.catalog_objects.filter(in_db)
+    found = _found_spec(t, database, schema, table).persist()
+    items = data.explode_column_lists(_spec_rows(t, database, schema, table)).persist()
+    cols = harvest.harvest_columns(objects, t.catalog_columns.filter(in_db))
     exportable = data.project_exportable(found, cols, items)
-    idx = harvest.harvest_indexes(t.catalog_objects, t.catalog_indexes)
+    idx = harvest.harvest_indexes(objects, t.catalog_indexes.filter(in_db))
     order_rows = data.resolve_row_order(found, items, idx, exportable).result.collect()
     ex_rows = exportable.orderBy("column_id").collect()
     item_rows = items.orderBy("role", "ordinal").collect()
