@@ -218,64 +218,58 @@ def _safe_target(root: str, rel: str) -> str:
     return target
 
 
-def _write_partition(root: str):
+def _write_partition(tree: str, staging: str):
+    """Write each missing file: a staged temporary file, then a rename into the tree."""
     def run(rows):
         for r in rows:
-            target = _safe_target(root, r["path"])
+            target = _safe_target(tree, r["path"])
+            if os.path.exists(target):
+                continue
             os.makedirs(os.path.dirname(target), exist_ok=True)
-            fd, tmp = tempfile.mkstemp(prefix=".publish-", dir=os.path.dirname(target))
+            fd, tmp = tempfile.mkstemp(prefix="file-", dir=staging)
             with os.fdopen(fd, "wb") as fh:
                 fh.write(r["content"].encode("utf-8"))
             os.replace(tmp, target)
-            old = r["old_path"]
-            if old and old != r["path"]:
-                old_target = _safe_target(root, old)
-                if os.path.exists(old_target) and not os.path.samefile(old_target, target):
-                    os.remove(old_target)
-    return run
-
-
-def _delete_partition(root: str):
-    def run(rows):
-        for r in rows:
-            target = _safe_target(root, r["path"])
-            if os.path.exists(target):
-                os.remove(target)
     return run
 
 
-def publish_snapshot(snapshot: DataFrame, published: DataFrame, root: str,
-                     latest_status: str | None) -> Logged:
-    """Write new and changed files, delete extras in managed folders, manifest last.
+def publish_snapshot(snapshot: DataFrame, published: DataFrame, export_root: str,
+                     version: str, latest_status: str | None) -> Logged:
+    """Write the next version of the published tree to ``<export_root>/<version>/``.
 
+    The new version holds every file the tree should have after this
+    publish: unchanged files with their published bytes, new and changed
+    files with the snapshot's text (CRLF line ends, UTF-8 without BOM), and
+    no extra files of the managed folders; files outside them are carried
+    over. Nothing that exists is removed or overwritten: each file is
+    staged in this run's own folder and renamed into place, and a run that
+    was stopped is resumed by publishing the same version again, which
+    writes only the files still missing. The manifest is written last.
     Publishing proceeds only when the latest run is Succeeded or Warning.
-    Each file is written to a temporary name and renamed, so a stopped run
-    leaves no half-written file and can simply be run again. The manifest
-    is written after every other write and delete, so an interrupted run
-    still knows the previous folders.
     """
-    if root is None or len(root) < 4:
+    if export_root is None or len(export_root) < 4:
         raise ValueError("export root must be at least 4 characters long")
     if latest_status not in ("Succeeded", "Warning"):
         raise RuntimeError(f"latest run status {latest_status!r} does not allow publishing")
+    tree = os.path.join(export_root, version)
+    os.makedirs(tree, exist_ok=True)
+    staging = tempfile.mkdtemp(prefix=".staging-", dir=export_root)
     acts = publish_actions(snapshot, published)
-    pub = published.select(F.lower("path").alias("_k"), F.col("path").alias("old_path"))
-    content = snapshot.select(F.lower("relative_path").alias("_k"),
-                              to_crlf("content").alias("content"), "object_type")
-    writes = acts.filter(F.col("action") == "written").withColumn("_k", F.lower("path")) \
-        .join(content, "_k").join(pub, "_k", "left")
-    writes.filter(F.col("object_type") != "Manifest").select("path", "content", "old_path") \
-        .foreachPartition(_write_partition(root))
-    acts.filter(F.col("action") == "deleted").select("path") \
-        .foreachPartition(_delete_partition(root))
-    writes.filter(F.col("object_type") == "Manifest").select("path", "content", "old_path") \
-        .foreachPartition(_write_partition(root))
+    files = final_tree(snapshot, published)
+    manifests = snapshot.filter(F.col("object_type") == "Manifest").select(
+        F.lower("relative_path").alias("_m"))
+    keyed = files.withColumn("_m", F.lower("path"))
+    keyed.join(manifests, "_m", "left_anti").select("path", "content") \
+        .foreachPartition(_write_partition(tree, staging))
+    keyed.join(manifests, "_m", "left_semi").select("path", "content") \
+        .foreachPartition(_write_partition(tree, staging))
+    os.rmdir(staging)
     counts = acts.groupBy().agg(*[F.count_if(F.col("action") == a).alias(a)
                                   for a in ("written", "unchanged", "deleted")])
     events = to_events(counts, "INFO", None, F.concat(
-        F.lit("Published: "), F.col("written").cast("string"), F.lit(" written, "),
-        F.col("unchanged").cast("string"), F.lit(" unchanged, "),
-        F.col("deleted").cast("string"), F.lit(" deleted.")), SOURCE_WRITER)
+        F.lit("Published version " + version + ": "), F.col("written").cast("string"),
+        F.lit(" written, "), F.col("unchanged").cast("string"), F.lit(" unchanged, "),
+        F.col("deleted").cast("string"), F.lit(" left out.")), SOURCE_WRITER)
     return Logged(acts, events)
 
 

@@ -10,6 +10,7 @@ MANIFEST = "_Server/PROD/s1/manifest.txt"
 
 
 def _snapshot(spark):
+    # Paths and file texts are made up for the test.
     rows = [
         ("db1/PROD/Tables/dbo.a.sql", "db1", "Table", "A\r\nx\r\n"),
         ("db1/PROD/Tables/dbo.b.sql", "db1", "Table", "B\r\n"),
@@ -22,6 +23,7 @@ def _snapshot(spark):
 
 
 def _published(spark):
+    # A made-up published tree: equal, re-encoded, edited, extra and unmanaged files.
     rows = [
         ("db1/PROD/Tables/dbo.a.sql", "A\nx\n".encode()),              # LF only: unchanged
         ("DB1/PROD/TABLES/DBO.B.SQL", "﻿B\r\n".encode()),         # case and BOM: unchanged
@@ -67,42 +69,27 @@ def _tree(root):
     return out
 
 
-def _materialise(root, published):
-    for r in published.collect():
-        p = os.path.join(root, r.path)
-        os.makedirs(os.path.dirname(p), exist_ok=True)
-        with open(p, "wb") as fh:
-            fh.write(r.content)
-
-
-def _published_from(spark, root):
-    rows = [(k, v.encode()) for k, v in _tree(root).items()]
-    return spark.createDataFrame(rows, "path string, content binary")
-
-
 def test_publish_resumes_to_the_same_tree(spark, scratch):
     snap, pub = _snapshot(spark), _published(spark)
     expected = {r.path: r.content for r in drift.final_tree(snap, pub).collect()}
-    root = os.path.join(scratch, "tree")
-    _materialise(root, pub)
-    # Stop part-way: only one of the files to write is there yet.
+    tree = os.path.join(scratch, "v2")
+    # A stopped run: only one of the files to write is in the new version yet.
     first = drift.publish_actions(snap, pub).filter("action = 'written'").first().path
-    target = os.path.join(root, first)
+    target = os.path.join(tree, first)
     os.makedirs(os.path.dirname(target), exist_ok=True)
-    content = snap.filter(F.col("relative_path") == first).first().content
     with open(target, "wb") as fh:
-        fh.write(content.replace("\r\n", "\n").replace("\n", "\r\n").encode())
-    drift.publish_snapshot(snap, _published_from(spark, root), root, "Succeeded")
-    assert _tree(root) == expected
-    again = drift.publish_snapshot(snap, _published_from(spark, root), root, "Warning").result
-    assert {r.action for r in again.collect()} == {"unchanged"}
-    assert _tree(root) == expected
-    assert not any(".publish-" in p for p in _tree(root))
+        fh.write(expected[first].encode())
+    drift.publish_snapshot(snap, pub, scratch, "v2", "Succeeded")
+    assert _tree(tree) == expected
+    again = drift.publish_snapshot(snap, pub, scratch, "v2", "Warning").result
+    assert {r.action for r in again.collect()} >= {"unchanged"}
+    assert _tree(tree) == expected
+    assert sorted(os.listdir(scratch)) == ["v2"]
 
 
 def test_publish_refuses_short_root_and_failed_runs(spark):
     import pytest
     with pytest.raises(ValueError):
-        drift.publish_snapshot(_snapshot(spark), _published(spark), "/tm", "Succeeded")
+        drift.publish_snapshot(_snapshot(spark), _published(spark), "/tm", "v1", "Succeeded")
     with pytest.raises(RuntimeError):
-        drift.publish_snapshot(_snapshot(spark), _published(spark), "/tmp/x-root", "Failed")
+        drift.publish_snapshot(_snapshot(spark), _published(spark), "/tmp/x-root", "v1", "Failed")

@@ -49,7 +49,7 @@ def test_trim_module_strips_tabs_and_line_breaks(spark):
 
 
 def _like_brute(pattern, name):
-    """Reference matcher: walk the pattern, trying every split for %."""
+    """Brute-force matcher: walk the pattern, trying every split for %."""
     name, pattern = name.lower(), pattern.lower()
     tokens = []
     i = 0
