@@ -181,8 +181,8 @@ def covered_words(passages: Column) -> Column:
         .alias("n")), lambda done: done["n"])
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options
+                        ) -> DataFrame:
     """The documents that share no window with the benchmark, with their own columns only."""
-    found = find_passages(docs.select(F.struct("*").alias("row"), F.col(
-        options.pop("text", "text")).alias("text")), benchmark, **options)
-    return found.filter(F.size("passages") == 0).select("row.*")
+    return texts.select_rows(docs, text, lambda rows, body: find_passages(
+        rows, benchmark, body, **options).filter(F.size("passages") == 0))

@@ -184,3 +184,10 @@ def predict(docs: DataFrame, network: ByteNetwork | None, text: str = "text",
     return found.withColumns({
         name: F.when(known, F.col(name)).otherwise(UNDETERMINED),
         score: F.when(known, F.col(score)).otherwise(0.0)}).drop("__letters")
+
+
+def remove_undetermined(docs: DataFrame, network: ByteNetwork | None, text: str = "text",
+                        least_score: float = 0.4) -> DataFrame:
+    """The documents whose language is found with ``least_score``, with their own columns only."""
+    return texts.select_rows(docs, text, lambda rows, body: predict(rows, network, body).filter(
+        (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)))

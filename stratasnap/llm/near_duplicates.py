@@ -314,6 +314,30 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 F.coalesce("component_id", "key").alias("component_id"))
 
 
+def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                           similarity: float = 0.75) -> DataFrame:
+    """``docs`` without near duplicates: of each group, the document with the smallest key stays.
+
+    Rows without a key stay. Of fully equal rows one stays.
+    """
+    found = near_duplicates(docs, key, text, similarity).groupBy(F.col(key).alias("__key")).agg(
+        F.min("component_id").alias("low"), F.count("*").alias("n"))
+    known = texts.materialise(found.filter(F.col("__key").isNotNull() & (
+        (F.col("low") != F.col("__key")) | (F.col("n") > 1))))
+    small = known.count() <= BROADCAST_IDS
+
+    def keys(condition: str) -> DataFrame:
+        some = known.filter(condition).select("__key")
+        return F.broadcast(some) if small else some
+
+    same = docs[key] == F.col("__key")
+    left = docs.join(keys("low <> __key"), same, "left_anti")
+    if known.filter("n > 1").isEmpty():
+        return left
+    return left.join(keys("n > 1"), same, "left_anti").unionAll(
+        left.join(keys("n > 1"), same, "left_semi").dropDuplicates())
+
+
 def _block_wise(compute: Callable, columns: int) -> Callable:
     """Limit the rows of a block, since shingle keys hold the row in a few bits."""
     def make() -> Callable:

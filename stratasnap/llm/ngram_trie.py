@@ -1,0 +1,140 @@
+"""A compact trie of n-grams of up to 256 symbols with smoothed, quantised probabilities.
+
+Each level holds its n-grams in order, as the last symbol of each and, in one
+bit string, how many successors every shorter n-gram has (Elias-Fano: unary
+high parts, plain low parts). A symbol is looked up relative to its context: the
+context's place in the level above gives the range of its successors, which is
+searched for it. Levels lie in one memory-mapped file.
+
+Probabilities follow Witten-Bell: the more different symbols follow a context,
+the more it leaves to the shorter one. At most ``256 ** n`` n-grams exist, so
+a trie of order 3 never exceeds some 50 MB, whatever the corpus.
+"""
+
+from __future__ import annotations
+
+import tempfile
+
+import numpy as np
+
+_ONES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
+_COUNT = _ONES.sum(axis=1).astype(np.uint8)
+#: Place of the k-th zero of each byte, for k from 0.
+_ZERO_AT = np.argsort(_ONES, axis=1, kind="stable").astype(np.uint8)
+
+
+class Successors:
+    """For each context, in order, its last symbols of its successors: ``[first(c), first(c + 1))``."""
+
+    def __init__(self, parent: np.ndarray, last: np.ndarray, parents: int):
+        ones = np.ones(len(parent) + parents + 1, np.uint8)
+        ones[np.cumsum(np.bincount(parent, minlength=parents)) + np.arange(parents)] = 0
+        bits = np.packbits(ones, bitorder="little")
+        self.bits = np.pad(bits, (0, -len(bits) % 8), constant_values=255)
+        zeros = 8 - _COUNT[self.bits].reshape(-1, 8).sum(axis=1, dtype=np.int64)
+        self.zeros_before = np.concatenate([[0], np.cumsum(zeros + 56)]).astype(np.uint32)
+        self.last = last.astype(np.uint8)
+
+    def first(self, context: np.ndarray) -> np.ndarray:
+        """Number of successors of all contexts before each given one."""
+        k = context - 1
+        word = np.searchsorted(self.zeros_before, k, "right") - 1
+        rest = k - self.zeros_before[word].astype(np.int64)
+        place = word * 64
+        byte = self.bits.reshape(-1, 8)[word]
+        zeros = np.cumsum(8 - _COUNT[byte].astype(np.int64), axis=1)
+        step = (zeros <= rest[:, None]).sum(axis=1)
+        step = np.minimum(step, 7)
+        rest -= np.where(step > 0, np.take_along_axis(zeros, np.maximum(step - 1, 0)[:, None],
+                                                      1)[:, 0], 0)
+        rows = np.arange(len(k))
+        place += step * 8 + _ZERO_AT[byte[rows, step], np.clip(rest, 0, 7)]
+        return np.where(context > 0, place - k, 0)
+
+    def find(self, context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """Place of each context's successor ``symbol`` in the level; -1 if there is none."""
+        low, end = self.first(context), self.first(context + 1)
+        high = end.copy()
+        for _ in range(9):
+            middle = (low + high) // 2
+            right = (low < high) & (self.last[np.minimum(middle, len(self.last) - 1)] < symbol)
+            low, high = np.where(right, middle + 1, low), np.where(right, high, middle)
+        low = np.minimum(low, len(self.last) - 1)
+        return np.where((low < end) & (self.last[low] == symbol), low, -1)
+
+
+def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of 8 bits and their values: the means of 256 equally filled ranges."""
+    edges = np.unique(np.quantile(values, np.linspace(0, 1, 257)[1:-1]))
+    codes = np.searchsorted(edges, values, "right")
+    sums, n = np.bincount(codes, values, len(edges) + 1), np.bincount(codes, minlength=len(edges) + 1)
+    return codes.astype(np.uint8), (sums / np.maximum(n, 1)).astype(np.float32)
+
+
+class NgramTrie:
+    """Log10 probabilities of symbols after up to ``order - 1`` others."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
+        """``grams``: sorted distinct n-grams of full order, as big-endian numbers."""
+        self.levels, self.codes, self.books = [], [], []
+        self.left, self.left_books = [], []
+        prefixes = np.zeros(1, np.int64)
+        lower = None
+        for n in range(1, order + 1):
+            # counts of the n symbols that end a full n-gram: every symbol counts once
+            ends, place = np.unique(grams & (1 << 8 * n) - 1, return_inverse=True)
+            total = np.bincount(place, counts)
+            context = np.searchsorted(prefixes, ends >> 8)
+            known = (context < len(prefixes)) & (
+                prefixes[np.minimum(context, len(prefixes) - 1)] == ends >> 8)
+            ends, total, context = ends[known], total[known], context[known]
+            seen = np.bincount(context, total, len(prefixes))
+            kinds = np.bincount(context, minlength=len(prefixes))
+            left = np.where(kinds > 0, kinds / np.maximum(seen + kinds, 1), 1.0)
+            if n == 1:
+                shorter = np.full(len(ends), 1 / 256)
+            else:
+                tail = ends & (1 << 8 * (n - 1)) - 1
+                shorter = lower[1][np.searchsorted(lower[0], tail)]
+            chance = total / (seen + kinds)[context] + left[context] * shorter
+            level = Successors(context, ends & 255, len(prefixes))
+            codes, book = quantise(np.log10(chance))
+            left_codes, left_book = quantise(np.log10(left))
+            self.levels.append(level)
+            self.codes.append(codes)
+            self.books.append(book)
+            self.left.append(left_codes)
+            self.left_books.append(left_book)
+            prefixes, lower = ends, (ends, chance)
+
+    def map_to_file(self) -> NgramTrie:
+        """Move all levels into one memory-mapped file that vanishes with the process."""
+        file = tempfile.TemporaryFile()
+        holders = [(x.__dict__, k) for x in self.levels for k in ("bits", "zeros_before", "last")]
+        holders += [(x, i) for x in (self.codes, self.left) for i in range(len(x))]
+        at = 0
+        for holder, name in holders:
+            part = holder[name]
+            file.seek(at)
+            file.write(part.tobytes())
+            file.flush()
+            holder[name] = np.memmap(file, part.dtype, "r", at, part.shape)
+            at += -(-part.nbytes // 4096) * 4096
+        return self
+
+    def log_probability(self, context: list[np.ndarray], symbol: np.ndarray) -> np.ndarray:
+        """Of each symbol after the symbols in ``context``, the nearest one last."""
+        out = np.full(len(symbol), np.log10(1 / 256))
+        for n in range(len(self.levels)):
+            # the context's last n symbols, found level by level from the root
+            place = np.zeros(len(symbol), np.int64)
+            for k, level in enumerate(self.levels[:n]):
+                found = level.find(np.maximum(place, 0), context[len(context) - n + k])
+                place = np.where(place < 0, -1, found)
+            known = place >= 0
+            place = np.maximum(place, 0)
+            left = self.left_books[n][self.left[n][place]]
+            hit = self.levels[n].find(place, symbol)
+            direct = self.books[n][self.codes[n][np.maximum(hit, 0)]]
+            out = np.where(known, np.where(hit >= 0, direct, left + out), out)
+        return out

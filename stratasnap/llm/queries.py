@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratasnap.llm import (
-    decontamination, host_reputation, language_id, main_text, packing, quality_classifier,
-    quality_rules, texts, toxicity,
+    decontamination, host_reputation, language_id, language_model, main_text, near_duplicates,
+    packing, quality_classifier, quality_rules, texts, toxicity,
 )
 from stratasnap.llm.host_reputation import UrlRule
 from stratasnap.sources.tables import read_table
@@ -71,6 +71,15 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
         (~failed & quality_rules.passes(cutoffs, "lang", rules)).alias("kept"))
 
 
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 probability of each document; a seventh of them is held out of training."""
+    docs, held_out = read_table(spark, root, "documents"), texts.in_fold("doc_id", 7, 2)
+    model = language_model.train(docs.filter(~held_out))
+    return language_model.score(docs, model, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+        "score")
+
+
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """The quality score of each document; a fifth of them is held out of training."""
     docs, held_out = read_table(spark, root, "documents"), texts.in_fold("doc_id", 5, 0)
@@ -90,6 +99,11 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by a similarity of three quarters of their word shingles."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
+
+
 def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
     """Words of each document that stand in passages of ten words shared with the benchmark."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from stratasnap.session import checkpoint_dir
 
@@ -64,15 +64,16 @@ def map_texts(df: DataFrame, text: str, fields: str,
     new = StructType.fromDDL(fields)
     taken = {f.name.lower() for f in new}
     names = [c for c in (df.columns if keep is None else keep) if c.lower() not in taken]
+    body = text if text in names and df.schema[text].dataType == StringType() else "__text"
     source = df.select(*[F.col(f"`{c}`") for c in names],
-                       F.col(f"`{text}`").cast("string").alias("__text"))
+                       *([] if body == text else [F.col(f"`{text}`").cast("string").alias(body)]))
     schema = StructType([source.schema[c] for c in names] + list(new))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
-            for block in text_blocks(batch, "__text", block_bytes):
-                made = compute(block.column("__text"))
+            for block in text_blocks(batch, body, block_bytes):
+                made = compute(block.column(body))
                 yield pa.RecordBatch.from_arrays(
                     [block.column(c) for c in names] + [pa.array(x) for x in made],
                     names=names + new.names)
@@ -80,6 +81,18 @@ def map_texts(df: DataFrame, text: str, fields: str,
     return source.mapInArrow(run, schema)
 
 
+def select_rows(docs: DataFrame, text: str, judge: Callable[[DataFrame, str], DataFrame]
+                ) -> DataFrame:
+    """The rows that ``judge`` leaves, with exactly the columns of ``docs``.
+
+    ``judge`` gets the rows under neutral column names and the text column's
+    name, so no column of ``docs`` can clash with those it adds.
+    """
+    hidden = docs.toDF(*[f"_{i}" for i in range(len(docs.columns))])
+    left = judge(hidden, f"_{docs.columns.index(text)}")
+    return left.select(*hidden.columns).toDF(*docs.columns)
+
+
 def in_fold(key: Column | str, parts: int, fold: int) -> Column:
     """Whether the row's key, hashed as text by CRC-32, falls into one of ``parts`` folds.
 

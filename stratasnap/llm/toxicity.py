@@ -149,3 +149,10 @@ def score(docs: DataFrame, weights: np.ndarray, text: str = "text", name: str =
         return compute
 
     return texts.map_texts(docs, text, fields, make, keep)
+
+
+def remove_toxic(docs: DataFrame, weights: np.ndarray, text: str = "text", limit: float = 0.7
+                 ) -> DataFrame:
+    """The documents that score below ``limit``, with their own columns only."""
+    return texts.select_rows(docs, text, lambda rows, body: score(rows, weights, body).filter(
+        F.col("score") < limit))
