@@ -152,6 +152,35 @@ def merge_column_lists(target: DataFrame, source: DataFrame, run_time: dt.dateti
     return j.select(*out_cols)
 
 
+def _new_rows(target: DataFrame, source: DataFrame, key: str, run_time: dt.datetime, user: str
+              ) -> DataFrame:
+    """Source rows whose key the target lacks, ignoring case, with the target's columns."""
+    known = target.select(F.lower(key).alias("_known"))
+    new = source.filter(F.col(key).isNotNull()).join(
+        known, F.lower(source[key]) == F.col("_known"), "left_anti")
+    new = new.dropDuplicates([key]).withColumns({
+        "modified_at": F.lit(run_time), "modified_by": F.lit(user)})
+    return new.select(*[(F.col(name) if name in new.columns else F.lit(None)).cast(kind)
+                        .alias(name) for name, kind in target.dtypes])
+
+
+def insert_missing(target: DataFrame, source: DataFrame, key: str, run_time: dt.datetime,
+                   user: str) -> DataFrame:
+    """Upsert that never touches existing rows: only keys the target lacks are added."""
+    return target.unionByName(_new_rows(target, source, key, run_time, user))
+
+
+def refresh_descriptions(target: DataFrame, source: DataFrame, key: str, run_time: dt.datetime,
+                         user: str) -> DataFrame:
+    """Upsert that keeps what operators set: matched rows only take the source's description."""
+    texts = source.select(F.lower(key).alias("_key"), F.col("description").alias("_description"),
+                          F.lit(True).alias("_matched"))
+    merged = target.join(texts, F.lower(target[key]) == F.col("_key"), "left").withColumn(
+        "description", F.when(F.col("_matched"), F.col("_description"))
+        .otherwise(F.col("description"))).select(*target.columns)
+    return merged.unionByName(_new_rows(target, source, key, run_time, user))
+
+
 def write_version(df: DataFrame, table_root: str, version: int) -> str:
     """Write a merged table as a new version directory; earlier versions stay."""
     path = f"{table_root.rstrip('/')}/v{version:06d}"

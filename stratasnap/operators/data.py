@@ -158,6 +158,17 @@ def source_type_of(dtype: T.DataType) -> str:
     return "json"
 
 
+def _iso_timestamp(c: Column, dtype: T.DataType) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss.ffffff``; a time without zone never passes through a zone."""
+    if not isinstance(dtype, T.TimestampNTZType):
+        return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    text = F.replace(c.cast("string"), F.lit(" "), F.lit("T"))
+    whole = F.substring_index(text, ".", 1)
+    fraction = F.when(F.contains(text, F.lit(".")), F.substring_index(text, ".", -1)) \
+        .otherwise("")
+    return F.concat(whole, F.lit("."), F.rpad(fraction, 6, "0"))
+
+
 def literal_expr(c: Column, sql_type: str, dtype: T.DataType) -> Column:
     """A locale-independent SQL literal for one cell; NULL gives the word NULL."""
     t = sql_type.lower()
@@ -174,13 +185,13 @@ def literal_expr(c: Column, sql_type: str, dtype: T.DataType) -> Column:
     elif t == "date":
         e = F.concat(F.lit("'"), F.date_format(c, "yyyy-MM-dd"), F.lit("'"))
     elif t in DATETIME_TYPES and not isinstance(dtype, T.StringType):
-        e = F.concat(F.lit("'"), F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("'"))
+        e = F.concat(F.lit("'"), _iso_timestamp(c, dtype), F.lit("'"))
     elif t in QUOTED_TEXT_TYPES or t in DATETIME_TYPES:
         e = F.concat(F.lit("'"), c.cast("string"), F.lit("'"))
     elif t in BINARY_TYPES:
         e = F.concat(F.lit("0x"), F.hex(c))
     elif t == "sql_variant":
-        return single_line_literal(F.substring(c.cast("string"), 1, 4000))
+        return single_line_literal(c.cast("string"))
     elif t == "json":
         return single_line_literal(F.to_json(c))
     else:
@@ -367,7 +378,9 @@ def assemble_data_script(lines: DataFrame, layout: ExportLayout, row_count: Colu
     ident_off = f"SET IDENTITY_INSERT {layout.target} OFF;{CRLF}" if layout.has_identity else ""
     body_lines = F.array_join(F.transform("_rows", lambda r: F.concat(r["line"], F.lit(CRLF))), "")
     content = F.concat(
-        script_header(layout, rc, None if per is None else F.col("part_no")),
+        # a part states its own rows, so that a new row elsewhere leaves its text alone
+        script_header(layout, rc) if per is None
+        else script_header(layout, F.col("insert_lines"), F.col("part_no")),
         F.lit(f"SET NOCOUNT ON;{CRLF}"),
         F.when(F.col("part_no") == 1, F.lit(f"DELETE FROM {layout.target};{CRLF}"))
         .otherwise(F.lit("")),

@@ -8,7 +8,7 @@ kind separates id spaces (objects, schemas, types).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import (
@@ -449,18 +449,51 @@ def assign_paths(cat: Catalog, objects_all: DataFrame, targets: DataFrame) -> Lo
         collisions, "ERROR", F.col("database_name"),
         F.concat(F.lit("Path collision at "), F.col("path_lower"), F.lit(": "),
                  F.array_join(F.col("objects"), ", ")))
-    return Logged(paths, events)
+    nameless = to_events(
+        paths.filter(F.col("relative_path").isNull()), "ERROR", F.col("database_name"),
+        F.concat_ws(" ", F.lit("No file path for"), F.col("object_type"),
+                    F.coalesce("object_name", F.lit("(no name)"))))
+    return Logged(paths, events.unionByName(nameless))
 
 
 def path_collisions(paths: DataFrame) -> DataFrame:
     """Lower-cased paths held by two or more objects in one database."""
     label = F.concat(F.col("object_type"), F.lit(":"), F.coalesce(F.col("schema_name"), F.lit("")),
                      F.lit("."), F.col("object_name"))
-    return paths.groupBy("database_name", F.lower("relative_path").alias("path_lower")).agg(
+    return paths.filter(F.col("relative_path").isNotNull()).groupBy(
+        "database_name", F.lower("relative_path").alias("path_lower")).agg(
         F.count(F.lit(1)).alias("n_objects"), F.sort_array(F.collect_list(label)).alias("objects")
     ).filter(F.col("n_objects") >= 2)
 
 
+def incomplete_objects(cat: Catalog, objects_all: DataFrame) -> Logged:
+    """Objects with a line or statement that came out NULL, so that their script would lack it."""
+    def broken(df: DataFrame, part: str, text: str = "stmt", key: str = "object_id") -> DataFrame:
+        return df.filter(F.col(text).isNull()).select(
+            "database_name", F.col(key).alias("object_id"), F.lit(part).alias("part"))
+
+    found = broken(render_column_defs(cat), "column", "line") \
+        .unionByName(broken(render_key_constraints(cat), "key", "line")) \
+        .unionByName(broken(render_checks(cat), "check", "line", "parent_object_id")) \
+        .unionByName(broken(render_indexes(cat), "index")) \
+        .unionByName(broken(render_foreign_keys(cat), "foreign key", key="parent_object_id")) \
+        .unionByName(broken(render_properties(cat, objects_all), "property", key="major_id")) \
+        .distinct()
+    return Logged(found, to_events(
+        found, "ERROR", F.col("database_name"),
+        F.concat(F.lit("Object "), F.col("object_id").cast("string"), F.lit(" has a "),
+                 F.col("part"), F.lit(" that can't be scripted."))))
+
+
+def failed_scopes(*events: DataFrame) -> DataFrame:
+    """``scope``: the databases with an ERROR among the events."""
+    found = events[0]
+    for more in events[1:]:
+        found = found.unionByName(more)
+    return found.filter((F.col("log_level") == "ERROR") & F.col("database_name").isNotNull()) \
+        .select(F.col("database_name").alias("scope")).distinct()
+
+
 def statements(cat: Catalog, objects_all: DataFrame) -> DataFrame:
     """``(database_name, kind, object_key, section, sort_key, stmt)`` of every file."""
     def obj(df: DataFrame, section: int, sort_key: Column, stmt: str = "stmt",
@@ -516,8 +549,15 @@ def statements(cat: Catalog, objects_all: DataFrame) -> DataFrame:
 
 
 def assemble_files(paths: DataFrame, stmts: DataFrame) -> DataFrame:
-    """Header plus statements in (section, sort key) order, each followed by ``GO``."""
+    """Header plus statements in (section, sort key) order, each followed by ``GO``.
+
+    Of objects with the same path ignoring case, the first by name gets the file.
+    """
     key = ["database_name", "kind", "object_key"]
+    same = Window.partitionBy("database_name", F.lower("relative_path")).orderBy(
+        "object_name", "object_type", "object_key")
+    paths = paths.filter(F.col("relative_path").isNotNull()).withColumn(
+        "_place", F.row_number().over(same)).filter("_place = 1").drop("_place")
     per_file = stmts.groupBy(*key).agg(
         ordered_join(F.concat(F.col("stmt"), F.lit(CRLF + "GO" + CRLF)),
                      [F.col("section"), F.col("sort_key")], CRLF).alias("body"))

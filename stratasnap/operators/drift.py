@@ -20,6 +20,7 @@ from .events import Logged, SOURCE_WRITER, to_events
 
 MANAGED_EXTENSIONS = (".sql", ".jsonl", ".json", ".txt")
 REPORT_LIMIT = 200
+MANIFEST_NAME = "/manifest.txt"
 
 
 def managed_extension(path: Column) -> Column:
@@ -66,7 +67,8 @@ def managed_folders_of(snapshot: DataFrame, pub: DataFrame) -> DataFrame:
     """Folders from the snapshot's manifest and the published one (``pub``: path, text)."""
     new = snapshot.filter(F.col("object_type") == "Manifest").select(
         F.lower("relative_path").alias("_p"), F.col("content").alias("_new"))
-    old = pub.select(F.lower("path").alias("_p"), F.col("text").alias("_old"))
+    old = pub.select(F.lower("path").alias("_p"), F.col("text").alias("_old")).filter(
+        F.col("_p").endswith(MANIFEST_NAME))
     j = new.join(old, "_p", "left")
     both = F.concat(manifest_folders(F.col("_new")),
                     F.coalesce(manifest_folders(F.col("_old")), F.array().cast("array<string>")))

@@ -132,11 +132,18 @@ def insert_lines(df: DataFrame, layout: ExportLayout, keep: list[str] | None = N
 
 
 def export_table(df: DataFrame, layout: ExportLayout, base_path: str, scope: str,
-                 max_rows=data.DEFAULT_MAX_ROWS, rows_per_part: int | None = None) -> Logged:
-    """One table's data script as snapshot file rows (part files when capped by parts)."""
+                 max_rows=data.DEFAULT_MAX_ROWS, rows_per_part: int | None = None,
+                 split_above_cap: bool = False) -> Logged:
+    """One table's data script as snapshot file rows.
+
+    A table above the cap gives a notice instead of its rows, or, with
+    ``split_above_cap``, part files of that many rows.
+    """
     spark = df.sparkSession
     cap = data.parse_max_rows(max_rows)
     row_count = df.count()
+    if split_above_cap and rows_per_part is None and row_count > cap:
+        rows_per_part = max(1, cap)
     name = f"{layout.schema_name}.{layout.table_name}"
     file_stem = F.concat(F.lit(base_path + "ConfigData/"), clean_file_name(F.lit(name)))
     if rows_per_part is None and row_count > cap:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import config, ddl, harvest
 from ..operators.harvest import Catalog
+from ..operators.snapshot import hash_content
 from ..sources.tables import Tables
 
 
@@ -121,10 +122,18 @@ def assemble_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def generate_ddl_files(spark: SparkSession, root: str) -> DataFrame:
-    """Structure files as snapshot rows, with the SHA-256 of their content."""
-    from ..operators.snapshot import hash_content
+    """Structure files as snapshot rows, with the SHA-256 of their content.
 
-    files = ddl_files(Tables(spark, root)).select(
+    A database with clashing paths, or with an object that can't be scripted
+    in full, gives no files: half a database would look like a deletion.
+    """
+    t = Tables(spark, root)
+    cat, logged = _paths(t)
+    failed = ddl.failed_scopes(logged.events,
+                               ddl.incomplete_objects(cat, t.catalog_objects).events)
+    paths = logged.result.join(failed, logged.result["database_name"] == failed["scope"],
+                               "left_anti")
+    files = ddl.assemble_files(paths, ddl.statements(cat, t.catalog_objects)).select(
         "relative_path", F.col("database_name").alias("scope"), "object_type", "schema_name",
         "object_name", "content")
     return hash_content(files)

@@ -73,10 +73,10 @@ def build_export(t: Tables, reader: TableReader, settings: ExportSettings) -> Ex
     problems = data.validate_table_specs(scanned.result, items, cat.columns)
     failed_cfg = problems.result.filter(F.col("problem") == "unknown_column") \
         .select(F.col("database_name").alias("scope")).distinct()
-    failed_paths = ddl.path_collisions(paths.result).select(
-        F.col("database_name").alias("scope")).distinct()
-    failed = failed_cfg.unionByName(failed_paths).distinct()
+    incomplete = ddl.incomplete_objects(cat, t.catalog_objects)
+    failed = failed_cfg.unionByName(ddl.failed_scopes(paths.events, incomplete.events)).distinct()
     data_files, data_events = _data_files(t, reader, scanned.result, online, failed, settings)
+    failed = failed.unionByName(ddl.failed_scopes(data_events)).distinct()
     recs = catalog.catalog_records(cat, scanned.result.filter("found").select(
         "database_name", "object_id"))
     cat_files = catalog.catalog_jsonl(recs, online).unionByName(
@@ -96,8 +96,8 @@ def build_export(t: Tables, reader: TableReader, settings: ExportSettings) -> Ex
         F.lit("ERROR").alias("log_level"), F.lit("T-SQL").alias("source"),
         F.col("scope").alias("database_name"),
         F.lit("Export of this database failed; its previous snapshot is kept.").alias("message"))
-    events = union_events(targets.events, paths.events, scanned.events, problems.events,
-                          data_events, fail_events)
+    events = union_events(targets.events, paths.events, incomplete.events, scanned.events,
+                          problems.events, data_events, fail_events)
     return ExportBuild(fresh, succeeded, events)
 
 
@@ -105,6 +105,8 @@ def _data_files(t: Tables, reader: TableReader, scanned: DataFrame, online: Data
                 failed: DataFrame, settings: ExportSettings):
     """Data scripts of every found, active spec of a database that has not failed.
 
+    Tables above the row cap are written in parts of that many rows. A table
+    that can't be exported is an ERROR of its database, not of the run.
     The list of configured tables is configuration, so it is collected;
     each table's rows are exported by their own distributed plan.
     """
@@ -121,8 +123,13 @@ def _data_files(t: Tables, reader: TableReader, scanned: DataFrame, online: Data
                            f"No data source for [{spec.schema_name}].[{spec.table_name}]; "
                            "its data script is not written."))
             continue
-        layout = table_layout(t, spec.database_name, spec.schema_name, spec.table_name)
-        out = export_table(df, layout, spec.base_path, spec.database_name, settings.max_rows)
+        try:
+            layout = table_layout(t, spec.database_name, spec.schema_name, spec.table_name)
+            out = export_table(df, layout, spec.base_path, spec.database_name, settings.max_rows,
+                               split_above_cap=True)
+        except ValueError as problem:
+            events.append(("ERROR", "T-SQL", spec.database_name, str(problem)))
+            continue
         files = files.unionByName(out.result.select(
             "relative_path", "scope", "object_type",
             F.lit(spec.schema_name).alias("schema_name"),
@@ -178,9 +185,9 @@ def _one(df: DataFrame) -> DataFrame:
 def nightly_export_cycle(spark: SparkSession, root: str, mode: str = "Export") -> DataFrame:
     """Export, then plan the publish (Export) or check drift (DriftCheck); one run row.
 
-    The run row carries the run's status from its own events (ERROR:
-    Failed, WARN: Warning, else Succeeded; Off: Skipped), the file count
-    and the publish or drift counts.
+    A failed export is not published, so its row has no publish counts. The
+    status comes from the run's own events (ERROR: Failed, WARN: Warning, else
+    Succeeded; Off: Skipped).
     """
     t = Tables(spark, root)
     settings = ExportSettings(mode=mode)
@@ -190,7 +197,8 @@ def nightly_export_cycle(spark: SparkSession, root: str, mode: str = "Export") -
     counts = out.events.persist().agg(F.count_if(F.col("log_level") == "WARN").alias("warning_count"),
                             F.count_if(F.col("log_level") == "ERROR").alias("error_count"))
     files = new.agg(F.count(F.lit(1)).alias("file_count"))
-    if mode == "Export":
+    failed = mode != "Off" and counts.first().error_count > 0
+    if mode == "Export" and not failed:
         acts = drift.publish_actions(new, t.published_files)
         tail = acts.agg(*[F.count_if(F.col("action") == a).alias(a)
                           for a in ("written", "unchanged", "deleted")]) \
