@@ -41,10 +41,10 @@ def softplus(x: np.ndarray) -> np.ndarray:
 def telling_words(bucket: np.ndarray, doc: np.ndarray, labels: np.ndarray,
                   least: float = 4.0) -> np.ndarray:
     """Buckets that more toxic than clean documents hold, by ``least`` standard errors."""
-    pairs = np.unique(doc.astype(np.int64) << BITS | bucket)
-    held, own = pairs & (1 << BITS) - 1, labels[pairs >> BITS] == 1
-    toxic = np.bincount(held[own], minlength=1 << BITS)
-    clean = np.bincount(held[~own], minlength=1 << BITS)
+    toxic, clean = np.zeros((2, 1 << BITS), np.int64)
+    first = np.searchsorted(doc, np.arange(len(labels) + 1))
+    for a, b, label in zip(first[:-1], first[1:], labels, strict=True):
+        (toxic if label == 1 else clean)[np.unique(bucket[a:b])] += 1
     n_toxic, n_clean = max(1, int(labels.sum())), max(1, int((labels == 0).sum()))
     common = (toxic + clean) / (n_toxic + n_clean)
     error = np.sqrt(common * (1 - common) * (1 / n_toxic + 1 / n_clean)) + 1e-12
@@ -95,9 +95,10 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str =
         weights = np.zeros((1 << BITS) + 1, np.float32)
         weights[-1] = -30
         return weights
-    return fit(np.concatenate(bags), np.concatenate([s + a for s, a in zip(within, starts[:-1],
-                                                                          strict=True)]),
-               np.repeat(np.arange(len(counts)), counts), rows.column("__label").to_numpy())
+    sentences = np.concatenate([s + np.int32(a) for s, a in zip(within, starts[:-1], strict=True)])
+    return fit(np.concatenate(bags), sentences,
+               np.repeat(np.arange(len(counts), dtype=np.int32), counts),
+               rows.column("__label").to_numpy())
 
 
 def _bags() -> Callable:
