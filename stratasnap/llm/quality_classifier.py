@@ -71,12 +71,12 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str =
           text: str = "text", max_rows: int = 12_000) -> np.ndarray:
     """Fit on at most ``max_rows`` labelled documents; without any, all scores are 0.5."""
     sample = texts.labelled_sample(docs, labels, key, label, max_rows)
-    rows = (texts.map_texts(sample.select("__key", "__label", F.col(text).alias("text")), "text",
-                            "grams binary", _grams, ["__key", "__label"]).toArrow()
-            .sort_by("__key"))
-    order = np.random.default_rng(1).permutation(rows.num_rows)
-    grams = [np.frombuffer(g, np.int32) for g in rows.column("grams").to_pylist()]
-    marks = rows.column("__label").to_numpy()
+    rows = texts.gather(texts.map_texts(
+        sample.select("__key", "__label", F.col(text).alias("text")), "text", "grams binary",
+        _grams, ["__key", "__label"]), "__key")
+    grams = [np.frombuffer(g, np.int32) for g in rows["grams"]]
+    marks = np.array(rows["__label"], np.int64)
+    order = np.random.default_rng(1).permutation(len(grams))
     return ftrl_train([grams[i] for i in order], marks[order])
 
 

@@ -116,6 +116,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, label: str,
     return docs.join(F.broadcast(picked), docs[key] == F.col("__key"), "inner")
 
 
+def gather(df: DataFrame, order: str) -> dict[str, list]:
+    """Columns of a small result, ordered; Arrow's own memory is given back at once."""
+    columns = df.toArrow().sort_by(order).to_pydict()
+    pa.default_memory_pool().release_unused()
+    return columns
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder, so that later jobs read it from there."""
     checkpoint_dir(df.sparkSession)

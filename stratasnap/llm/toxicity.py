@@ -84,11 +84,11 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str =
           text: str = "text", max_rows: int = 12_000) -> np.ndarray:
     """Fit on at most ``max_rows`` labelled documents; without any, nothing is toxic."""
     sample = texts.labelled_sample(docs, labels, key, label, max_rows)
-    rows = texts.map_texts(sample.select("__key", "__label", F.col(text).alias("text")), "text",
-                           "words binary, sentences binary", _bags, ["__key", "__label"]
-                           ).toArrow().sort_by("__key")
-    bags = [np.frombuffer(x, np.int32) for x in rows.column("words").to_pylist()]
-    within = [np.frombuffer(x, np.int32) for x in rows.column("sentences").to_pylist()]
+    rows = texts.gather(texts.map_texts(
+        sample.select("__key", "__label", F.col(text).alias("text")), "text",
+        "words binary, sentences binary", _bags, ["__key", "__label"]), "__key")
+    bags = [np.frombuffer(x, np.int32) for x in rows["words"]]
+    within = [np.frombuffer(x, np.int32) for x in rows["sentences"]]
     counts = [int(s[-1]) + 1 if len(s) else 0 for s in within]
     starts = np.cumsum([0, *counts])
     if not starts[-1]:
@@ -98,7 +98,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str =
     sentences = np.concatenate([s + np.int32(a) for s, a in zip(within, starts[:-1], strict=True)])
     return fit(np.concatenate(bags), sentences,
                np.repeat(np.arange(len(counts), dtype=np.int32), counts),
-               rows.column("__label").to_numpy())
+               np.array(rows["__label"], np.int64))
 
 
 def _bags() -> Callable:
