@@ -97,7 +97,9 @@ def validate_table_specs(scanned: DataFrame, items: DataFrame, columns: DataFram
     unknown_col = checked.filter(F.col("_hit").isNull()) \
         .select(*out_cols, F.lit("unknown_column").alias("problem"))
     w = Window.partitionBy(*SPEC_KEY, "role", "name_l").orderBy("ordinal")
-    duplicate = found_items.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") > 1) \
+    duplicate = items.join(scanned.select(*SPEC_KEY), SPEC_KEY, "left_semi") \
+        .withColumn("name_l", F.lower("column_name")) \
+        .withColumn("_n", F.row_number().over(w)).filter(F.col("_n") > 1) \
         .select(*out_cols, F.lit("duplicate").alias("problem"))
     mask_nn = checked.filter(
         (F.col("role") == "mask") & (F.col("is_nullable") == F.lit(False))

@@ -41,12 +41,18 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
 
 
 def _run(agg: DataFrame, finish, checkpoint: str, output: str) -> DataFrame:
-    """Run ``agg`` over all available input, writing ``finish(batch)`` to ``output``."""
+    """Run ``agg`` over all available input, writing ``finish(batch)`` to ``output``.
+
+    Without any input no batch runs, so the result for empty input is stored
+    first, unless an earlier start has left one.
+    """
     spark = agg.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         finish(batch).write.mode("overwrite").parquet(output)
 
+    finish(spark.createDataFrame([], agg.schema)).write.mode("ignore").parquet(output)
+
     q = agg.writeStream.outputMode("complete").foreachBatch(write) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()

@@ -63,3 +63,13 @@ def test_watch_equals_batch_drift_check(spark, sf001):
     pub = spark.read.parquet(f"{sf001}/published_files.parquet")
     want = drift.drift_check(snap, pub)
     assert _rows(got, ["path", "status"]) == _rows(want, ["path", "status"])
+
+
+def test_stream_without_input_has_a_result(spark, sf001, scratch):
+    log = os.path.join(scratch, "log")
+    os.makedirs(log)
+    schema = spark.read.parquet(f"{sf001}/export_log.parquet").schema
+    runs = spark.read.parquet(f"{sf001}/export_runs.parquet")
+    got = jobs.run_status(spark.readStream.schema(schema).parquet(log), runs,
+                          os.path.join(scratch, "cp"), os.path.join(scratch, "out"))
+    assert got.count() == runs.count()
