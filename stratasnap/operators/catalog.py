@@ -16,8 +16,9 @@ from .harvest import OBJ_KEY, Catalog
 
 RECORD_TYPES = {"U": ("Table", 0, "Tables/"), "V": ("View", 1, "Views/"),
                 "P": ("StoredProcedure", 2, "StoredProcedures/"),
-                "FN": ("Function", 3, "Functions/"), "IF": ("Function", 3, "Functions/"),
-                "TF": ("Function", 3, "Functions/")}
+                "FN": ("ScalarFunction", 3, "Functions/"),
+                "IF": ("InlineTableFunction", 3, "Functions/"),
+                "TF": ("TableFunction", 3, "Functions/")}
 DESCRIPTION = "MS_Description"
 
 

@@ -354,6 +354,21 @@ def script_header(layout: ExportLayout, row_count: Column, part: Column | None =
     return F.concat(*parts)
 
 
+def script_body(target: Column, has_identity: Column, part_no: Column, rows: Column) -> Column:
+    """A part's statements: ``rows`` is its array of (row_no, line), part 1 empties the table."""
+    def identity(state: str) -> Column:
+        return F.when(has_identity, F.concat(F.lit("SET IDENTITY_INSERT "), target,
+                                             F.lit(f" {state};{CRLF}"))).otherwise("")
+
+    return F.concat(
+        F.lit(f"SET NOCOUNT ON;{CRLF}"),
+        F.when(part_no == 1, F.concat(F.lit("DELETE FROM "), target, F.lit(f";{CRLF}")))
+        .otherwise(""),
+        identity("ON"),
+        F.array_join(F.transform(rows, lambda r: F.concat(r["line"], F.lit(CRLF))), ""),
+        identity("OFF"), F.lit(f"GO{CRLF}"))
+
+
 def assemble_data_script(lines: DataFrame, layout: ExportLayout, row_count: Column | int,
                          rows_per_part: int | None = None) -> DataFrame:
     """Assemble ``(row_no, line)`` into script parts of at most ``rows_per_part`` rows.
@@ -376,17 +391,12 @@ def assemble_data_script(lines: DataFrame, layout: ExportLayout, row_count: Colu
         F.array().cast(grouped.schema["_rows"].dataType).alias("_rows"))
     parts = grouped.unionByName(empty.join(grouped.select("part_no"), "part_no", "left_anti"))
     rc = row_count if isinstance(row_count, Column) else F.lit(row_count)
-    ident_on = f"SET IDENTITY_INSERT {layout.target} ON;{CRLF}" if layout.has_identity else ""
-    ident_off = f"SET IDENTITY_INSERT {layout.target} OFF;{CRLF}" if layout.has_identity else ""
-    body_lines = F.array_join(F.transform("_rows", lambda r: F.concat(r["line"], F.lit(CRLF))), "")
     content = F.concat(
         # a part states its own rows, so that a new row elsewhere leaves its text alone
         script_header(layout, rc) if per is None
         else script_header(layout, F.col("insert_lines"), F.col("part_no")),
-        F.lit(f"SET NOCOUNT ON;{CRLF}"),
-        F.when(F.col("part_no") == 1, F.lit(f"DELETE FROM {layout.target};{CRLF}"))
-        .otherwise(F.lit("")),
-        F.lit(ident_on), body_lines, F.lit(ident_off), F.lit(f"GO{CRLF}"),
+        script_body(F.lit(layout.target), F.lit(layout.has_identity), F.col("part_no"),
+                    F.col("_rows")),
     )
     return parts.select("part_no", F.col("first_row_no").cast("bigint"),
                         F.col("last_row_no").cast("bigint"),

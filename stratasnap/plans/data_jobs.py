@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import clean_file_name, encode_text
-from ..operators import config, data, harvest
+from ..operators import config, data, harvest, stored_rows
 from ..operators.data import ExportColumn, ExportLayout
 from ..operators.events import Logged, union_events
+from ..session import checkpoint_dir
 from ..sources.tables import Tables
 
 # The configured user table these jobs export by default.
@@ -277,3 +278,24 @@ def export_keyless_table(spark: SparkSession, root: str) -> DataFrame:
     layout = data.layout_from_schema(li, "dbo", "lineitem",
                                      order=[f.name for f in li.schema.fields])
     return insert_lines(li, layout).select("row_no", "line")
+
+
+def config_table_scripts(t: Tables) -> Logged:
+    """Data scripts of every configured table but the one that has a typed source of its own."""
+    own = [F.lower(c) == name for c, name in zip(data.SPEC_KEY, PARAM_SPEC)]
+    scanned = scanned_specs(t)
+    others = scanned.result.filter(~(own[0] & own[1] & own[2]))
+    items = data.explode_column_lists(t.export_table_specs)
+    columns = harvest.harvest_columns(t.catalog_objects, t.catalog_columns)
+    problems = data.validate_table_specs(others, items, columns)
+    layouts = stored_rows.script_layouts(
+        others, items, columns, harvest.harvest_indexes(t.catalog_objects, t.catalog_indexes),
+        problems.result)
+    checkpoint_dir(t.spark)
+    scripts = stored_rows.table_scripts(t.user_table_rows, layouts.result.checkpoint(),
+                                        config.online_targets(t.export_databases))
+    return Logged(scripts, union_events(scanned.events, problems.events, layouts.events))
+
+
+def export_config_tables(spark: SparkSession, root: str) -> DataFrame:
+    return config_table_scripts(Tables(spark, root)).result

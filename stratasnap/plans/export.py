@@ -15,8 +15,12 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import catalog, config, data, ddl, drift, harvest, jobs, snapshot
+from ..functions.text import header, qq
+from ..operators import (
+    catalog, config, data, ddl, drift, harvest, jobs, snapshot, stored_rows,
+)
 from ..operators.events import EVENT_SCHEMA, Logged, union_events
+from ..session import checkpoint_dir
 from ..sources.tables import Tables, table_path
 from .data_jobs import export_table, table_layout
 
@@ -75,8 +79,10 @@ def build_export(t: Tables, reader: TableReader, settings: ExportSettings) -> Ex
         .select(F.col("database_name").alias("scope")).distinct()
     incomplete = ddl.incomplete_objects(cat, t.catalog_objects)
     failed = failed_cfg.unionByName(ddl.failed_scopes(paths.events, incomplete.events)).distinct()
-    data_files, data_events = _data_files(t, reader, scanned.result, online, failed, settings)
+    data_files, data_events, others = _data_files(t, reader, scanned.result, online, failed,
+                                                  settings)
     failed = failed.unionByName(ddl.failed_scopes(data_events)).distinct()
+    stored = _stored_table_files(t, others, items, cat, problems.result, online)
     recs = catalog.catalog_records(cat, scanned.result.filter("found").select(
         "database_name", "object_id"))
     cat_files = catalog.catalog_jsonl(recs, online).unionByName(
@@ -87,7 +93,7 @@ def build_export(t: Tables, reader: TableReader, settings: ExportSettings) -> Ex
             F.col("database_name").alias("object_name"), "content"))
     job_files = jobs.export_agent_jobs(t.agent_jobs, targets.result, settings.default_env,
                                        settings.server_label, settings.job_patterns)
-    fresh = ddl_files.unionByName(data_files).unionByName(cat_files) \
+    fresh = ddl_files.unionByName(data_files).unionByName(stored.result).unionByName(cat_files) \
         .unionByName(job_files.result.select(*FILE_COLUMNS))
     succeeded = online.select(F.col("database_name").alias("scope")) \
         .join(failed, "scope", "left_anti") \
@@ -97,14 +103,15 @@ def build_export(t: Tables, reader: TableReader, settings: ExportSettings) -> Ex
         F.col("scope").alias("database_name"),
         F.lit("Export of this database failed; its previous snapshot is kept.").alias("message"))
     events = union_events(targets.events, paths.events, incomplete.events, scanned.events,
-                          problems.events, data_events, fail_events)
+                          problems.events, data_events, stored.events, fail_events)
     return ExportBuild(fresh, succeeded, events)
 
 
 def _data_files(t: Tables, reader: TableReader, scanned: DataFrame, online: DataFrame,
                 failed: DataFrame, settings: ExportSettings):
-    """Data scripts of every found, active spec of a database that has not failed.
+    """Data scripts of configured tables with a source of their own, and the other specs.
 
+    Only found, active specs of databases that have not failed count.
     Tables above the row cap are written in parts of that many rows. A table
     that can't be exported is an ERROR of its database, not of the run.
     The list of configured tables is configuration, so it is collected;
@@ -115,13 +122,11 @@ def _data_files(t: Tables, reader: TableReader, scanned: DataFrame, online: Data
         failed.withColumnRenamed("scope", "database_name"), "database_name", "left_anti") \
         .join(online.select("database_name", "base_path"), "database_name").collect()
     files = spark.createDataFrame([], ", ".join(f"{c} string" for c in FILE_COLUMNS))
-    events = []
+    events, others = [], []
     for spec in todo:
         df = reader(spec.database_name, spec.schema_name, spec.table_name)
         if df is None:
-            events.append(("WARN", "T-SQL", spec.database_name,
-                           f"No data source for [{spec.schema_name}].[{spec.table_name}]; "
-                           "its data script is not written."))
+            others.append((spec.database_name, spec.schema_name, spec.table_name))
             continue
         try:
             layout = table_layout(t, spec.database_name, spec.schema_name, spec.table_name)
@@ -135,7 +140,22 @@ def _data_files(t: Tables, reader: TableReader, scanned: DataFrame, online: Data
             F.lit(spec.schema_name).alias("schema_name"),
             F.lit(spec.table_name).alias("object_name"), "content"))
         events.extend(tuple(r) for r in out.events.collect())
-    return files, _events(spark, events)
+    names = spark.createDataFrame(others, ", ".join(f"{c} string" for c in data.SPEC_KEY))
+    return files, _events(spark, events), scanned.join(names, data.SPEC_KEY, "left_semi")
+
+
+def _stored_table_files(t: Tables, scanned: DataFrame, items: DataFrame, cat: harvest.Catalog,
+                        problems: DataFrame, online: DataFrame) -> Logged:
+    """Data scripts of the tables whose rows are stored together as text cells."""
+    layouts = stored_rows.script_layouts(scanned, items, cat.columns, cat.indexes, problems)
+    checkpoint_dir(t.spark)
+    parts = stored_rows.table_scripts(t.user_table_rows, layouts.result.checkpoint(), online)
+    return Logged(parts.select(
+        "relative_path", F.col("database_name").alias("scope"),
+        F.lit("ConfigData").alias("object_type"), "schema_name",
+        F.col("table_name").alias("object_name"),
+        F.concat(header("ConfigData", qq("schema_name", "table_name")), "body").alias("content")),
+        layouts.events)
 
 
 def export_snapshot_with(t: Tables, reader: TableReader, settings: ExportSettings,
