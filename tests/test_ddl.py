@@ -1,8 +1,12 @@
 """Statements and files of a small catalog, compared with texts written by hand."""
 
+import json
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
+from stratasnap.operators import catalog as catalog_files
 from stratasnap.operators import ddl, harvest
 
 # A made-up database: a table with keys, a view, a trigger, a sequence, a synonym, a table type.
@@ -152,3 +156,28 @@ def test_identity_without_seed_is_an_error(tables):
     found = ddl.incomplete_objects(broken, tables[0])
     assert [(r.object_id, r.part) for r in found.result.collect()] == [(1, "column")]
     assert [r.scope for r in ddl.failed_scopes(found.events).collect()] == ["shop"]
+
+
+def test_catalog_lines(spark, catalog):
+    described = replace(catalog, properties=catalog.properties.withColumn(
+        "property_name", F.lit("MS_Description")))
+    online = spark.createDataFrame([("shop", "shop/PROD/")], "database_name string, base_path string")
+    configured = spark.createDataFrame([("shop", 1)], "database_name string, object_id bigint")
+    file = catalog_files.catalog_jsonl(
+        catalog_files.catalog_records(described, configured), online).first()
+    assert file.relative_path == "shop/PROD/catalog.jsonl"
+    table, view, end = file.content.split("\r\n")
+    assert json.loads(table) == {
+        "type": "Table", "schema": "sales", "name": "Orders", "file": "Tables/sales.Orders.sql",
+        "description": "It's", "configData": "ConfigData/sales.Orders.sql",
+        "columns": [
+            {"name": "Id", "type": "[int]", "nullable": False, "identity": True},
+            {"name": "Name", "type": "[nvarchar](50)", "nullable": True, "default": "(N'x')",
+             "description": "a\r\nGO\r\nb"},
+            {"name": "Twice", "type": "[int]", "nullable": False, "computed": "([Id]*(2))"}],
+        "primaryKey": ["Id"],
+        "foreignKeys": [{"name": "FK_Name", "columns": ["Name"], "referencedTable": "sales.Names",
+                         "referencedColumns": ["Key"]}]}
+    assert json.loads(view) == {"type": "View", "schema": "sales", "name": "Open]",
+                                "file": "Views/sales.Open].sql"}
+    assert end == ""
