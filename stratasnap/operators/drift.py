@@ -10,7 +10,6 @@ with the folder list, not a theta join.
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -220,18 +219,21 @@ def _safe_target(root: str, rel: str) -> str:
     return target
 
 
-def _write_partition(tree: str, staging: str):
-    """Write each missing file: a staged temporary file, then a rename into the tree."""
+def _write_partition(tree: str):
+    """Write each missing file beside its place, then rename it; files in place must be equal."""
     def run(rows):
         for r in rows:
-            target = _safe_target(tree, r["path"])
+            target, text = _safe_target(tree, r["path"]), r["content"].encode("utf-8")
             if os.path.exists(target):
+                with open(target, "rb") as fh:
+                    if fh.read() != text:
+                        raise FileExistsError(f"{target} comes from another snapshot; "
+                                              "publish a new version")
                 continue
             os.makedirs(os.path.dirname(target), exist_ok=True)
-            fd, tmp = tempfile.mkstemp(prefix="file-", dir=staging)
-            with os.fdopen(fd, "wb") as fh:
-                fh.write(r["content"].encode("utf-8"))
-            os.replace(tmp, target)
+            with open(target + ".part", "wb") as fh:
+                fh.write(text)
+            os.replace(target + ".part", target)
     return run
 
 
@@ -244,9 +246,10 @@ def publish_snapshot(snapshot: DataFrame, published: DataFrame, export_root: str
     files with the snapshot's text (CRLF line ends, UTF-8 without BOM), and
     no extra files of the managed folders; files outside them are carried
     over. Nothing that exists is removed or overwritten: each file is
-    staged in this run's own folder and renamed into place, and a run that
-    was stopped is resumed by publishing the same version again, which
-    writes only the files still missing. The manifest is written last.
+    written under a temporary name and renamed into place. A run that was
+    stopped is resumed by publishing the same version again, which writes
+    only the files still missing, and fails if the version was begun from
+    another snapshot. The manifest is written last.
     Publishing proceeds only when the latest run is Succeeded or Warning.
     """
     if export_root is None or len(export_root) < 4:
@@ -255,17 +258,15 @@ def publish_snapshot(snapshot: DataFrame, published: DataFrame, export_root: str
         raise RuntimeError(f"latest run status {latest_status!r} does not allow publishing")
     tree = os.path.join(export_root, version)
     os.makedirs(tree, exist_ok=True)
-    staging = tempfile.mkdtemp(prefix=".staging-", dir=export_root)
     acts = publish_actions(snapshot, published)
     files = final_tree(snapshot, published)
     manifests = snapshot.filter(F.col("object_type") == "Manifest").select(
         F.lower("relative_path").alias("_m"))
     keyed = files.withColumn("_m", F.lower("path"))
     keyed.join(manifests, "_m", "left_anti").select("path", "content") \
-        .foreachPartition(_write_partition(tree, staging))
+        .foreachPartition(_write_partition(tree))
     keyed.join(manifests, "_m", "left_semi").select("path", "content") \
-        .foreachPartition(_write_partition(tree, staging))
-    os.rmdir(staging)
+        .foreachPartition(_write_partition(tree))
     counts = acts.groupBy().agg(*[F.count_if(F.col("action") == a).alias(a)
                                   for a in ("written", "unchanged", "deleted")])
     events = to_events(counts, "INFO", None, F.concat(

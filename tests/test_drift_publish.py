@@ -79,6 +79,11 @@ def test_publish_resumes_to_the_same_tree(spark, scratch):
     os.makedirs(os.path.dirname(target), exist_ok=True)
     with open(target, "wb") as fh:
         fh.write(expected[first].encode())
+    # Another one was half written when it stopped.
+    half = os.path.join(tree, MANIFEST)
+    os.makedirs(os.path.dirname(half), exist_ok=True)
+    with open(half + ".part", "wb") as fh:
+        fh.write(b"# man")
     drift.publish_snapshot(snap, pub, scratch, "v2", "Succeeded")
     assert _tree(tree) == expected
     again = drift.publish_snapshot(snap, pub, scratch, "v2", "Warning").result
@@ -87,6 +92,17 @@ def test_publish_resumes_to_the_same_tree(spark, scratch):
     assert sorted(os.listdir(scratch)) == ["v2"]
 
 
+def test_publish_refuses_a_version_of_another_snapshot(spark, scratch):
+    import pytest
+    snap, pub = _snapshot(spark), _published(spark)
+    drift.publish_snapshot(snap, pub, scratch, "v1", "Succeeded")
+    before = _tree(scratch)
+    with pytest.raises(Exception, match="comes from another snapshot"):
+        drift.publish_snapshot(snap.withColumn("content", F.concat("content", F.lit("-- new\r\n"))),
+                               pub, scratch, "v1", "Succeeded")
+    assert _tree(scratch) == before
+
+
 def test_publish_refuses_short_root_and_failed_runs(spark):
     import pytest
     with pytest.raises(ValueError):
