@@ -1,22 +1,21 @@
-"""Score texts with a class-based n-gram language model learned from the whole corpus.
-
-A text is a sequence of words and one end mark. The commonest words are a
-class of their own each; other words share a class with those that end alike.
-A word's probability is that of its class after the two classes before it,
-times the word's share of its class. The first part lives in a trie of class
-n-grams, which stays small however large the corpus is. Words never seen in
-training share the weight that words seen once suggest for them.
-
-Word counts grow with the corpus, so they are never gathered in one place.
-Each block of texts sends every distinct word once to the word's shard, with
-its count and the texts that use it. The shard adds up the counts and returns
-partial sums for the texts of each block.
+"""Score texts with a word trigram model learned from the whole corpus.
+
+A text is a sequence of words and one end mark. A word's probability after the
+two words before it mixes three shares: how often training texts continue
+these two words with it, how often they continue the last one with it, and how
+common it is at all. The more often a context was seen, the more its own share
+counts (Dirichlet priors). Words never seen in training share the weight that
+words seen once suggest for them.
+
+N-gram counts grow with the corpus, so they are never gathered in one place.
+Each block of texts sends every distinct n-gram once, as a number of 48 bits,
+to the shard that holds its range of numbers. The shard adds up the counts of
+all blocks and answers each block with the totals of what it sent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,232 +24,179 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratasnap.llm import texts
-from stratasnap.llm.ngram_trie import NgramTrie
-from stratasnap.llm.words import BETWEEN_SPACES, LOWER_CASE, Words, mix, split_words
+from stratasnap.llm.number_sets import pack_counts, pack_sorted, unpack_counts, unpack_sorted
+from stratasnap.llm.words import BETWEEN_SPACES, mix, split_words
 
-ORDER = 3
-COMMON = 160  # classes of one word
-ENDINGS = 95  # classes of words that end in the same two bytes, hashed
-END_CLASS = COMMON + ENDINGS
 END = np.uint64(0x656E64206F662074)
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+GRAM_BITS = 48
+#: Weight of the shorter context's share, in tokens seen after one word and after two.
+PRIOR_ONE, PRIOR_TWO = 3000.0, 10.0
 BLOCK_BYTES = 8 << 20
 BLOCK_ROWS = 60_000
 
 
-@dataclass
-class LanguageModel:
-    common: np.ndarray  # sorted hashes of the commonest words
-    trie: NgramTrie
-    class_tokens: np.ndarray  # training tokens of each class
-
-    @property
-    def train_tokens(self) -> int:
-        return int(self.class_tokens.sum())
-
-
-def word_classes(data: np.ndarray, words: Words, common: np.ndarray) -> np.ndarray:
-    last = LOWER_CASE[data[words.end - 1]].astype(np.uint64)
-    before = LOWER_CASE[data[np.maximum(words.end - 2, words.start)]].astype(np.uint64)
-    ending = (mix(last << np.uint64(8) | before) % np.uint64(ENDINGS)).astype(np.int64) + COMMON
-    if not len(common):
-        return ending
-    at = np.minimum(np.searchsorted(common, words.hash), len(common) - 1)
-    return np.where(common[at] == words.hash, at, ending)
+def text_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the n-grams that end at each token, and where each text's tokens start.
 
-
-def class_grams(classes: np.ndarray, words: Words) -> np.ndarray:
-    """Class trigrams ending at each token, text by text, every text with its end mark.
-
-    A text starts as after two end marks.
+    First come all single tokens (odd numbers), then all pairs, then all
+    triples (even numbers). A text starts as after an end mark; its first
+    token has no triple, and its pair stands in for it.
     """
+    words = split_words(data, offsets, BETWEEN_SPACES, fold_case=True)
     n = len(words.counts)
-    stream = np.full(len(classes) + n + 2, END_CLASS, np.int64)
-    stream[np.arange(len(classes)) + words.doc + 2] = classes
-    before = stream[1:-1]
-    earlier = np.where(before == END_CLASS, END_CLASS, stream[:-2])
-    return earlier << 16 | before << 8 | stream[2:]
-
-
-def common_words(docs: DataFrame, text: str = "text", least_share: float = 1e-3) -> np.ndarray:
-    """Hashes of the commonest words, among those with ``least_share`` of the words of a block."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in texts.text_blocks(batch, "text"):
-                words = split_words(*texts.utf8_bytes(block.column("text")), BETWEEN_SPACES, True)
-                hashes, n = np.unique(words.hash, return_counts=True)
-                often = n >= max(2.0, least_share * len(words.hash))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[often].view(np.int64)), pa.array(n[often])],
-                    names=["word", "n"])
-
-    rows = (docs.select(F.col(text).cast("string").alias("text"))
-            .mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "word").limit(COMMON).collect())
-    return np.sort(np.array([r.word for r in rows], np.int64).view(np.uint64))
-
-
-def train(docs: DataFrame, text: str = "text") -> LanguageModel:
-    """Count class trigrams of all texts; at most ``256 ** ORDER`` counts are gathered."""
-    common = common_words(docs, text)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            for block in texts.text_blocks(batch, "text"):
-                data, offsets = texts.utf8_bytes(block.column("text"))
-                words = split_words(data, offsets, BETWEEN_SPACES, fold_case=True)
-                new, n = np.unique(class_grams(word_classes(data, words, common), words),
-                                   return_counts=True)
-                grams, place = np.unique(np.concatenate([grams, new]), return_inverse=True)
-                counts = np.bincount(place, np.concatenate([counts, n])).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], names=["gram", "n"])
-
-    found = (docs.select(F.col(text).cast("string").alias("text"))
-             .mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-             .toArrow().sort_by("gram"))
-    grams, counts = found.column("gram").to_numpy(), found.column("n").to_numpy()
-    per_class = np.bincount(grams & 255, counts, 256) if len(grams) else np.zeros(256)
-    if not len(grams):
-        grams, counts = np.array([END_CLASS << 16 | END_CLASS << 8 | END_CLASS]), np.array([0])
-    return LanguageModel(common, NgramTrie(grams, counts, ORDER), per_class)
-
-
-def _class_scores(trie: NgramTrie, grams: np.ndarray) -> np.ndarray:
-    distinct, place = np.unique(grams, return_inverse=True)
-    return trie.log_probability([distinct >> 16, distinct >> 8 & 255], distinct & 255)[place]
-
-
-def score(docs: DataFrame, model: LanguageModel, is_training: Column, key: str = "doc_id",
-          text: str = "text") -> DataFrame:
+    bounds = words.first + np.arange(n + 1)
+    tokens = np.full(bounds[-1], END)
+    tokens[np.arange(len(words.hash)) + words.doc] = words.hash
+    pairs = mix(np.roll(tokens, 1) * FACTOR + tokens)
+    triples = mix(np.roll(pairs, 1) * FACTOR + tokens)
+    triples[bounds[:-1]] = pairs[bounds[:-1]]
+    grams = np.concatenate([tokens, pairs, triples]) >> np.uint64(64 - GRAM_BITS)
+    grams[:len(tokens)] |= np.uint64(1)
+    grams[len(tokens):] &= ~np.uint64(1)
+    return grams, bounds
+
+
+def _numbered_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    number = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for large in texts.text_blocks(batch, "text", BLOCK_BYTES):
+            for i in range(0, len(large), BLOCK_ROWS):
+                yield number, large.slice(i, BLOCK_ROWS)
+                number += 1
+
+
+def score(docs: DataFrame, is_training: Column, key: str = "doc_id", text: str = "text"
+          ) -> DataFrame:
     """Token counts and log10 probabilities of all texts.
 
-    ``score`` is the model's; ``base_score`` that of single words with one
-    added to each count. ``n_known`` tokens occur in training texts, which
-    ``is_training`` marks. Null and empty texts consist of the end mark.
+    The model learns from the texts that ``is_training`` marks. ``score`` is
+    the model's; ``base_score`` that of single words with one added to each
+    count. ``n_known`` tokens occur in training texts. Null and empty texts
+    consist of the end mark. ``docs`` is read twice and has to give its rows
+    in the same order, as stored tables do; otherwise the job fails.
     """
     source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"),
                          F.coalesce(is_training, F.lit(False)).alias("training"))
     key_type = source.schema["key"].dataType.simpleString()
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    about = (f"block bigint, texts array<struct<key: {key_type}, n_tokens: bigint, "
-             "n_common: bigint, by_class: double>>")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        model.trie.map_to_file()
-        block_id = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for large in texts.text_blocks(batch, "text", BLOCK_BYTES):
-                for i in range(0, len(large), BLOCK_ROWS):
-                    yield _packed(large.slice(i, BLOCK_ROWS), block_id, model, shards)
-                    block_id += 1
+        for number, block in _numbered_blocks(batches):
+            yield _distinct_grams(block, number, shards)
 
     def add_up(group: pa.Table) -> pa.Table:
-        return _partial_sums(group, shared.value.class_tokens)
-
-    packed = source.mapInArrow(
-        send, f"shard int, {about}, hashes binary, classes binary, counts binary, uses binary, "
-              "users binary")
-    partial = texts.materialise(packed.groupBy("shard").applyInArrow(
-        add_up, f"{about}, vocabulary bigint, once bigint, known binary, base binary, "
-                "score binary"))
-    sums = partial.agg(F.sum("vocabulary"), F.sum("once")).first()
-    total = float(np.log10(model.train_tokens + (sums[0] or 0) + 1))
-    shared_out = float(model.class_tokens[COMMON:END_CLASS].sum())
-    unseen = ((sums[1] or 0) + 1) / (shared_out + 2)
-    n_common, n_known, n_tokens = F.col("n_common"), F.col("n_known"), F.col("n_tokens")
-    return partial.groupBy("block").applyInArrow(
-        _finish, f"key {key_type}, n_tokens bigint, n_common bigint, by_class double, "
-                 "n_known bigint, base double, score double"
-    ).select(F.col("key").alias(key), "n_tokens", "n_known",
-             F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
-             (F.col("base") - n_tokens * total).alias("base_score"),
-             (F.col("by_class") + F.col("score")
-              + F.greatest(n_known - n_common, F.lit(0)) * float(np.log10(1 - unseen))
-              + (n_tokens - n_known) * float(np.log10(unseen))).alias("score"))
-
-
-def _packed(block: pa.RecordBatch, block_id: int, model: LanguageModel, shards: int
-            ) -> pa.RecordBatch:
-    """One row for each shard with a word of this block; the first one describes the texts."""
-    data, offsets = texts.utf8_bytes(block.column("text"))
-    words = split_words(data, offsets, BETWEEN_SPACES, fold_case=True)
-    classes, n = word_classes(data, words, model.common), len(block)
-    bounds = words.first + np.arange(n + 1)
-    by_class = np.add.reduceat(_class_scores(model.trie, class_grams(classes, words)), bounds[:-1])
-    n_common = np.bincount(words.doc, classes < COMMON, n).astype(np.int64) + 1
-    hashes, seen, token = np.unique(np.append(words.hash, np.full(n, END)), return_index=True,
-                                    return_inverse=True)
-    classes = np.append(classes, np.full(n, END_CLASS))[seen]
-    user = np.append(words.doc, np.arange(n))
-    training = block.column("training").to_numpy(zero_copy_only=False)
-    counts = np.bincount(token, training[user], len(hashes))
-    uses = np.bincount(token, minlength=len(hashes))
-    shard = (hashes % np.uint64(shards)).astype(np.int64)
-    by_shard = np.argsort(shard, kind="stable")
-    rank = np.empty(len(hashes), np.int64)
-    rank[by_shard] = np.arange(len(hashes))
-    users = user[np.argsort(rank[token], kind="stable")].astype(np.uint16)
-    cut = np.searchsorted(shard[by_shard], np.arange(shards + 1))
-    user_cut = np.concatenate([[0], np.cumsum(uses[by_shard])])
-    used = np.flatnonzero(np.diff(cut))
-
-    def parts(values: np.ndarray, kind: type) -> pa.Array:
-        values = values[by_shard].astype(kind)
-        return pa.array([values[cut[s]:cut[s + 1]].tobytes() for s in used], pa.binary())
-
-    about = pa.StructArray.from_arrays(
-        [block.column("key"), pa.array(words.counts + 1), pa.array(n_common), pa.array(by_class)],
-        names=["key", "n_tokens", "n_common", "by_class"])
-    first_only = pa.ListArray.from_arrays(
-        pa.array([0, n] + [n] * (len(used) - 1), pa.int32()), about)
+        return _totals(group, shards)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, block in _numbered_blocks(batches):
+            data, offsets = texts.utf8_bytes(block.column("text"))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([number]), pa.ListArray.from_arrays([0, len(block)], block.column("key")),
+                 pa.array([offsets.tobytes()]),
+                 pa.array([pa.compress(data.tobytes(), "zstd", asbytes=True)])],
+                names=["block", "keys", "offsets", "data"])
+
+    answers = source.mapInArrow(
+        send, "shard int, block bigint, high binary, low binary, counts binary"
+    ).groupBy("shard").applyInArrow(
+        add_up, "shard int, block bigint, n bigint, check bigint, totals binary, tokens bigint, "
+                "vocabulary bigint, once bigint")
+    bodies = source.mapInArrow(
+        keep, f"block bigint, keys array<{key_type}>, offsets binary, data binary")
+    return bodies.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _score_block, f"key {key_type}, n_tokens bigint, n_known bigint, train_tokens bigint, "
+                      "base_score double, score double").withColumnRenamed("key", key)
+
+
+def _lowest(shard: int, shards: int) -> int:
+    """The high part of the lowest number in a shard."""
+    return -(-(shard << GRAM_BITS) // shards) >> 32
+
+
+def _distinct_grams(block: pa.RecordBatch, number: int, shards: int) -> pa.RecordBatch:
+    """One row for each shard: this block's n-grams there and their counts in training texts."""
+    grams, bounds = text_grams(*texts.utf8_bytes(block.column("text")))
+    training = np.repeat(block.column("training").to_numpy(zero_copy_only=False), np.diff(bounds))
+    triple = np.ones(len(training), bool)
+    triple[bounds[:-1]] = False  # stand-ins aren't counted again
+    counted = np.concatenate([training, training, training & triple])
+    uses = np.sort(grams << np.uint64(1) | counted)
+    grams = uses >> np.uint64(1)
+    first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+    grams, counts = grams[first], np.add.reduceat((uses & np.uint64(1)).astype(np.int64), first)
+    limits = [-(-(s << GRAM_BITS) // shards) for s in range(shards + 1)]
+    cut = np.searchsorted(grams, np.array(limits, np.uint64))
+    high, low = zip(*[pack_sorted(grams[cut[s]:cut[s + 1]], _lowest(s, shards))
+                      for s in range(shards)], strict=True)
     return pa.RecordBatch.from_arrays(
-        [pa.array(used.astype(np.int32)), pa.array(np.full(len(used), block_id)), first_only,
-         parts(hashes, np.uint64), parts(classes, np.uint8), parts(counts, np.int32),
-         parts(uses, np.int32),
-         pa.array([users[user_cut[cut[s]]:user_cut[cut[s + 1]]].tobytes() for s in used],
-                  pa.binary())],
-        names=["shard", "block", "texts", "hashes", "classes", "counts", "uses", "users"])
-
-
-def _partial_sums(group: pa.Table, class_tokens: np.ndarray) -> pa.Table:
-    """Sums over one shard's words for the texts of each block."""
-    hashes = [np.frombuffer(x, np.uint64) for x in group.column("hashes").to_pylist()]
-    classes = np.frombuffer(b"".join(group.column("classes").to_pylist()), np.uint8)
-    counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), np.int32)
-    _, seen, word = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-    total = np.bincount(word, counts)
-    several = (classes >= COMMON) & (classes < END_CLASS)
-    in_class = np.where(several & (total[word] > 0),
-                        np.log10(np.maximum(total[word], 1)
-                                 / np.maximum(class_tokens[classes], 1)), 0.0)
-    known, base, scores, at = [], [], [], 0
-    for i, own in enumerate(hashes):
-        count, share = total[word[at:at + len(own)]], in_class[at:at + len(own)]
-        at += len(own)
-        uses = np.frombuffer(group.column("uses")[i].as_py(), np.int32)
-        users = np.frombuffer(group.column("users")[i].as_py(), np.uint16)
-        known.append(np.bincount(users, np.repeat(count > 0, uses)).astype(np.int32).tobytes())
-        base.append(np.bincount(users, np.repeat(np.log10(count + 1), uses)).tobytes())
-        scores.append(np.bincount(users, np.repeat(share, uses)).astype(np.float32).tobytes())
-    vocabulary, once = np.zeros((2, len(hashes)), np.int64)
-    vocabulary[0] = np.count_nonzero(total)
-    once[0] = np.count_nonzero((total == 1) & several[seen])
-    return pa.table({"block": group.column("block"), "texts": group.column("texts"),
-                     "vocabulary": vocabulary, "once": once, "known": pa.array(known, pa.binary()),
-                     "base": pa.array(base, pa.binary()), "score": pa.array(scores, pa.binary())})
-
-
-def _finish(group: pa.Table) -> pa.Table:
-    """The texts of one block with their sums over all shards."""
-    about = pa.concat_arrays([x.flatten() for x in group.column("texts").chunks])
-    out = dict(zip(("key", "n_tokens", "n_common", "by_class"), about.flatten(), strict=True))
-    for name, column, kind in (("n_known", "known", np.int32), ("base", "base", np.float64),
-                               ("score", "score", np.float32)):
-        total = np.zeros(len(about), np.int64 if kind is np.int32 else np.float64)
-        for part in group.column(column).to_pylist():
-            values = np.frombuffer(part, kind)
-            total[:len(values)] += values
-        out[name] = total
-    return pa.table(out)
+        [pa.array(np.arange(shards, dtype=np.int32)), pa.array(np.full(shards, number)),
+         pa.array(high, pa.binary()), pa.array(low, pa.binary()),
+         pa.array([pack_counts(counts[cut[s]:cut[s + 1]]) for s in range(shards)], pa.binary())],
+        names=["shard", "block", "high", "low", "counts"])
+
+
+def _totals(group: pa.Table, shards: int) -> pa.Table:
+    """For each block, the totals of the n-grams it sent to this shard."""
+    base = _lowest(group.column("shard")[0].as_py(), shards)
+    sent = [unpack_sorted(high.as_py(), low.as_py(), base)
+            for high, low in zip(group.column("high"), group.column("low"), strict=True)]
+    counts = [unpack_counts(c.as_py(), len(x))
+              for c, x in zip(group.column("counts"), sent, strict=True)]
+    grams, place = np.unique(np.concatenate(sent), return_inverse=True)
+    total = np.bincount(place, np.concatenate(counts), len(grams)).astype(np.int64)
+    of_words = total[(grams & np.uint64(1)) == 1]
+    ends = np.cumsum([len(x) for x in sent])
+    n = len(sent)
+    return pa.table({
+        "shard": group.column("shard"), "block": group.column("block"),
+        "n": pa.array([len(x) for x in sent], pa.int64()),
+        "check": pa.array([int(np.bitwise_xor.reduce(x)) for x in sent], pa.int64()),
+        "totals": pa.array([pack_counts(total[place[e - len(x):e]])
+                            for e, x in zip(ends, sent, strict=True)], pa.binary()),
+        "tokens": np.full(n, of_words.sum()), "vocabulary": np.full(n, np.count_nonzero(of_words)),
+        "once": np.full(n, np.count_nonzero(of_words == 1))})
+
+
+def _score_block(body: pa.Table, answers: pa.Table) -> pa.Table:
+    """Scores of the texts of one block from the totals of all shards."""
+    if len(body) != 1 or not len(answers):
+        raise ValueError("the texts came in another order when read again; store them first")
+    offsets = np.frombuffer(body.column("offsets")[0].as_py(), np.int64)
+    data = np.frombuffer(pa.decompress(body.column("data")[0].as_py(), int(offsets[-1]), "zstd"),
+                         np.uint8)
+    grams, bounds = text_grams(data, offsets)
+    distinct, place = np.unique(grams, return_inverse=True)
+    answers = answers.sort_by("shard")
+    check = np.bitwise_xor.reduce(answers.column("check").to_numpy())
+    sizes = answers.column("n").to_pylist()
+    if sum(sizes) != len(distinct) or check != int(np.bitwise_xor.reduce(distinct)):
+        raise ValueError("the texts came in another order when read again; store them first")
+    total = np.concatenate([unpack_counts(x.as_py(), n) for x, n in zip(
+        answers.column("totals"), sizes, strict=True)])
+    tokens, vocabulary, once = (int(answers.column(c).to_numpy().sum())
+                                for c in ("tokens", "vocabulary", "once"))
+    one, two, three = total[place].reshape(3, -1)
+    chance = word_chances(one, two, three, bounds[:-1], tokens, once)
+    base = np.log10(one + 1) - np.log10(tokens + vocabulary + 1)
+    starts, n = bounds[:-1], len(bounds) - 1
+    return pa.table({
+        "key": body.column("keys").combine_chunks().flatten(), "n_tokens": np.diff(bounds),
+        "n_known": np.add.reduceat((one > 0).astype(np.int64), starts),
+        "train_tokens": np.full(n, tokens), "base_score": np.add.reduceat(base, starts),
+        "score": np.add.reduceat(np.log10(chance), starts)})
+
+
+def word_chances(one: np.ndarray, two: np.ndarray, three: np.ndarray, starts: np.ndarray,
+                 tokens: int, once: int) -> np.ndarray:
+    """Probability of each token, given the counts of the n-grams that end there.
+
+    All unseen words together are one possible token. The last token before
+    each of ``starts`` is an end mark.
+    """
+    unseen = (once + 1) / (tokens + 2)
+    alone = np.where(one > 0, (1 - unseen) * one / max(tokens, 1), unseen)
+    after_one = (two + PRIOR_ONE * alone) / (np.roll(one, 1) + PRIOR_ONE)
+    after_two = (three + PRIOR_TWO * after_one) / (np.roll(two, 1) + PRIOR_TWO)
+    after_two[starts] = after_one[starts]
+    return after_two

@@ -74,8 +74,7 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """The log10 probability of each document; a seventh of them is held out of training."""
     docs, held_out = read_table(spark, root, "documents"), texts.in_fold("doc_id", 7, 2)
-    model = language_model.train(docs.filter(~held_out))
-    return language_model.score(docs, model, ~held_out).select(
+    return language_model.score(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
         "score")
 

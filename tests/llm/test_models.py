@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratasnap.llm import language_id, language_model, quality_classifier, toxicity
-from stratasnap.llm.ngram_trie import NgramTrie, Successors
+from stratasnap.llm.number_sets import pack_counts, pack_sorted, unpack_counts, unpack_sorted
 
 
 @pytest.fixture(scope="module")
@@ -66,25 +66,44 @@ def test_toxic_sentences_are_found(corpus, odd_docs):
     assert toxicity.remove_toxic(corpus, silent).count() == 600
 
 
-def test_trie_probabilities():
-    parents = np.sort(np.random.default_rng(1).integers(0, 500, 3000))
-    level = Successors(parents, np.zeros(3000), 500)
-    assert (level.first(np.arange(501)) == np.searchsorted(parents, np.arange(501))).all()
-    text = np.frombuffer(b"  the cat and the hat and that bat" * 3, np.uint8).astype(np.int64)
-    grams, counts = np.unique(text[:-2] << 16 | text[1:-1] << 8 | text[2:], return_counts=True)
-    trie = NgramTrie(grams, counts, 3).map_to_file()
-    for context in (b"th", b"qz", b"zt"):
-        before = [np.full(256, c) for c in context]
-        assert math.isclose((10 ** trie.log_probability(before, np.arange(256))).sum(), 1,
-                            abs_tol=0.05)
+def test_sets_of_numbers_survive_packing():
+    draw = np.random.default_rng(1)
+    values = np.unique(draw.integers(5 << 32, 1 << 48, 3000, dtype=np.uint64))
+    assert (unpack_sorted(*pack_sorted(values, 5), 5) == values).all()
+    assert len(unpack_sorted(*pack_sorted(values[:0], 5), 5)) == 0
+    counts = draw.integers(0, 1 << 40, 3000)
+    assert (unpack_counts(pack_counts(counts), 3000) == counts).all()
+
+
+def test_rare_words_are_scored_by_the_words_before_them(spark):
+    # made-up texts: 300 pairs of rare words, all with the same ending
+    pairs = [f"left{i}ab right{i}ab" for i in range(300)]
+    rows = [(i, " ".join(pairs[(i * 7 + k) % 300] for k in range(20))) for i in range(3000)]
+    new = [(9001, "left5ab right5ab"), (9002, "left5ab right6ab")]
+    docs = spark.createDataFrame(rows + new, "doc_id bigint, text string")
+    found = {r.doc_id: r for r in language_model.score(docs, F.col("doc_id") < 9000).collect()}
+    assert found[9001].n_known == found[9002].n_known == 3
+    assert found[9001].score > found[9002].score + 1
+
+
+def test_chances_of_all_words_sum_to_one():
+    # after "a b": the training text is "a b a b c", its end mark "."
+    words, text = ["a", "b", "c", ".", "new"], [".", *"ababc", "."]
+    pairs, triples = Counter(zip(text, text[1:])), Counter(zip(text, text[1:], text[2:]))
+    ones = Counter(text[1:])
+    chances = [language_model.word_chances(
+        np.array([ones["a"], ones["b"], ones[w]]),
+        np.array([pairs[".", "a"], pairs["a", "b"], pairs["b", w]]),
+        np.array([0, triples[".", "a", "b"], triples["a", "b", w]]), np.array([0]),
+        sum(ones.values()), sum(n == 1 for n in ones.values()))[2] for w in words]
+    assert math.isclose(sum(chances), 1)
 
 
 def test_language_model(spark, corpus, odd_docs):
     docs = corpus.select("doc_id", "text").unionByName(
         odd_docs.select(F.col("doc_id") + 1000, "text").toDF("doc_id", "text"))
     training = F.coalesce(F.col("doc_id") % 4 != 0, F.lit(False))
-    model = language_model.train(docs.filter(training))
-    found = language_model.score(docs, model, training).toPandas()
+    found = language_model.score(docs, training).toPandas()
 
     def tokens(text):
         lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
@@ -101,5 +120,4 @@ def test_language_model(spark, corpus, odd_docs):
                        expected, atol=2e-3)
     new = found[(found.doc_id % 4 == 0) & (found.doc_id < 1000)]
     assert new.score.sum() > new.base_score.sum()
-    nothing = language_model.train(docs.limit(0))
-    assert language_model.score(docs, nothing, F.lit(False)).filter("n_known = 0").count() == 610
+    assert language_model.score(docs, F.lit(False)).filter("n_known = 0").count() == 610
