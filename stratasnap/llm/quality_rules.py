@@ -8,8 +8,8 @@ allowed share. Cutoffs are tested from loose to strict until one fails, which
 needs no correction; strata and rules share the error level between them
 (Bonferroni). So with probability ``1 - error``, no stratum loses more than
 ``max_rejected`` of its good documents. Of the certified cutoffs, the one
-that separates bad from good best is used; without enough labels, a stratum
-keeps everything.
+that separates bad from good best is used. Strata with too few labels to
+certify anything, and rows without a stratum, form one stratum together.
 """
 
 from __future__ import annotations
@@ -127,35 +127,53 @@ def certified_cutoff(good: np.ndarray, bad: np.ndarray, allowed: float, error: f
     return best
 
 
+def strata_of_their_own(good: list[tuple[str, int]], total: int, n_rules: int, allowed: float,
+                        error: float) -> list[str]:
+    """The most strata that can be certified apart while all others together still can.
+
+    ``good`` has the good labels of each stratum, most first; ``total``
+    counts those of all rows.
+    """
+    for k in range(len(good), 0, -1):
+        fewest = min(good[k - 1][1], total - sum(n for _, n in good[:k]))
+        if binomial_tail(0, fewest, allowed) <= error / ((k + 1) * n_rules):
+            return [name for name, _ in good[:k]]
+    return []
+
+
 def certified_cutoffs(measured: DataFrame, stratum: str, label: str, rules: list[Rule],
                       max_rejected: float = 0.02, error: float = 0.05,
-                      max_strata: int = 64) -> dict[tuple[str, str], int]:
+                      max_strata: int = 64) -> dict[tuple[str | None, str], int]:
     """Cutoffs by (stratum, rule) from rows with measures and a 0/1 label (1: good).
 
-    The driver gets counts only. The ``max_strata`` largest strata get
-    cutoffs of their own; rows of others are kept.
+    The driver gets counts only. At most ``max_strata`` strata get cutoffs of
+    their own; those under ``None`` hold for all other rows.
     """
-    labelled = measured.filter(F.col(label).isNotNull() & F.col(stratum).isNotNull())
-    strata = [r[0] for r in labelled.groupBy(stratum).count()
-              .orderBy(F.desc("count"), stratum).limit(max_strata).collect()]
+    labelled = measured.filter(F.col(label).isNotNull())
+    is_good, allowed = labelled.filter(F.col(label) == 1), max_rejected / len(rules)
+    good = (is_good.filter(F.col(stratum).isNotNull()).groupBy(stratum).count()
+            .orderBy(F.desc("count"), stratum).limit(max_strata).collect())
+    own = strata_of_their_own([(r[0], r[1]) for r in good], is_good.count(), len(rules), allowed,
+                              error)
     steps = F.explode(F.array(*[F.struct(F.lit(r.name).alias("rule"), r.step().alias("step"))
                                 for r in rules])).alias("at")
-    counts = (labelled.filter(F.col(stratum).isin(strata)).select(stratum, label, steps)
-              .groupBy(stratum, "at.rule", "at.step", label).count().collect())
-    tables = {(s, r.name): np.zeros((2, r.steps + 1), np.int64) for s in strata for r in rules}
-    for s, rule, step, good, n in counts:
-        tables[s, rule][int(good == 1), step] += n
-    return {key: certified_cutoff(t[1], t[0], max_rejected / len(rules), error / len(tables))
+    name = F.when(F.col(stratum).isin(own), F.col(stratum)).alias("stratum")
+    counts = (labelled.select(name, F.col(label).alias("label"), steps)
+              .groupBy("stratum", "at.rule", "at.step", "label").count().collect())
+    tables = {(s, r.name): np.zeros((2, r.steps + 1), np.int64) for s in [*own, None] for r in rules}
+    for s, rule, step, label_value, n in counts:
+        tables[s, rule][int(label_value == 1), step] += n
+    return {key: certified_cutoff(t[1], t[0], allowed, error / len(tables))
             for key, t in tables.items()}
 
 
-def passes(cutoffs: dict[tuple[str, str], int], stratum: str, rules: list[Rule]) -> Column:
-    """True if no rule rejects the row; rows of strata without cutoffs pass."""
+def passes(cutoffs: dict[tuple[str | None, str], int], stratum: str, rules: list[Rule]) -> Column:
+    """True if no rule rejects the row; rows without cutoffs of their stratum meet the common ones."""
     passed = F.lit(True)
     for rule in rules:
-        own = {s: cut for (s, name), cut in cutoffs.items() if name == rule.name}
-        limit = F.lit(rule.steps)
-        for value, cut in own.items():
-            limit = F.when(F.col(stratum) == value, cut).otherwise(limit)
+        limit = F.lit(cutoffs.get((None, rule.name), rule.steps))
+        for (value, name), cut in cutoffs.items():
+            if name == rule.name and value is not None:
+                limit = F.when(F.col(stratum) == value, cut).otherwise(limit)
         passed = passed & (rule.step() <= limit)
     return passed

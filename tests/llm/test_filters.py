@@ -74,6 +74,19 @@ def test_cutoffs_reject_few_good_documents():
     assert quality_rules.certified_cutoff(good // 100, bad, 0.01, 0.01) == 100
 
 
+def test_rows_of_small_and_missing_strata_meet_common_cutoffs(spark):
+    # made-up labels: one large language, two small ones and rows without any
+    rows = [(lang, value, label) for lang, n in (("xa", 3000), ("yb", 600), ("zc", 500), (None, 500))
+            for value, label, times in ((0.1, 1, n), (0.9, 0, n // 10)) for _ in range(times)]
+    measured = spark.createDataFrame(rows, "lang string, value double, label int")
+    rules = [quality_rules.Rule("value", F.col("value"), 0, 1)]
+    cutoffs = quality_rules.certified_cutoffs(measured, "lang", "label", rules, 0.004)
+    assert {s for s, _ in cutoffs} == {"xa", None}
+    new = measured.unionByName(spark.createDataFrame([("new", 0.9, 0)], measured.schema))
+    kept = new.filter(quality_rules.passes(cutoffs, "lang", rules))
+    assert kept.filter("label = 0").isEmpty() and kept.count() == 4600
+
+
 def test_passages_of_the_benchmark(spark, odd_docs):
     item = "one two three four five six seven eight nine ten eleven twelve"
     tests = spark.createDataFrame([(1, item), (2, "Short, item!"), (None, None), (3, ""), (2, "same")],
