@@ -3,9 +3,10 @@
 All text of a page that stands under the same path of tags (``html/body/
 article/p``) is judged together: how long and how punctuated are its nodes on
 average? Both ratios are smoothed over neighbouring nodes and multiplied;
-nodes above a threshold are content. The smallest element that holds nearly
-all content is the article, and all of its text is returned, short
-paragraphs included. Menus, headers, footers, sidebars, notices, adverts,
+nodes above a threshold are content. The smallest element that holds all
+content is the article, and all of its text is returned, short paragraphs
+included. If a page marks nearly all of its content as ``<article>`` or
+``<main>``, only these count. Menus, headers, footers, sidebars, notices, adverts,
 forms and reader comments never count, wherever they stand.
 """
 
@@ -58,7 +59,6 @@ class Element:
     parent: Element | None
     path: str
     noise: bool
-    content: float = 0.0
 
 
 @dataclass
@@ -152,26 +152,38 @@ def content_nodes(page: Page, nodes: list[int]) -> list[tuple[int, float]]:
             if x >= threshold]
 
 
-def article_element(content: list[tuple[int, float]], page: Page, share: float = 0.9) -> Element:
-    """The smallest element with at least ``share`` of the content; a whole article if in one."""
-    total = sum(n for _, n in content)
+def content_sums(content: list[tuple[int, float]], page: Page) -> dict[int, float]:
+    """Length of the content in each element that holds some, by the element's id."""
+    sums: dict[int, float] = defaultdict(float)
     for i, n in content:
         element: Element | None = page.owners[i]
         while element is not None:
-            element.content += n
+            sums[id(element)] += n
             element = element.parent
-    element = page.owners[max(content, key=lambda x: x[1])[0]]
-    while element.parent is not None and element.content < share * total:
+    return sums
+
+
+def marked_article(element: Element | None) -> Element | None:
+    """The nearest ``<article>`` or ``<main>`` around an element, or itself."""
+    while element is not None and element.name not in ("article", "main"):
+        element = element.parent
+    return element
+
+
+def article_element(content: list[tuple[int, float]], page: Page, share: float = 0.9) -> Element:
+    """The smallest element with all content; whole articles if they hold ``share`` of it."""
+    marked = [x for x in content if marked_article(page.owners[x[0]])]
+    if marked and sum(n for _, n in marked) >= share * sum(n for _, n in content):
+        content = marked
+    sums, total = content_sums(content, page), sum(n for _, n in content)
+    element = page.owners[content[0][0]]
+    while element.parent is not None and sums[id(element)] < total:
         element = element.parent
-    found, up = element, element
-    while up is not None:
-        if up.name in ("article", "main"):
-            found = up
-            break
-        up = up.parent
-    if found is element and element.name not in CONTAINERS and element.parent is not None:
-        found = element.parent
-    return found
+    if article := marked_article(element):
+        return article
+    if element.name not in CONTAINERS and element.parent is not None:
+        return element.parent
+    return element
 
 
 def main_text(source: str | None) -> str:

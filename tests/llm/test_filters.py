@@ -55,6 +55,14 @@ def test_main_text_leaves_out_what_surrounds_an_article(spark):
         ("", 0), ("", 0), ("deep", 4), ("x<", 2)]
 
 
+def test_main_text_keeps_short_sections_and_all_articles():
+    # made-up pages
+    long, short = "A long sentence, with marks. " * 40, "A short section, also with text."
+    for tag in ("div", "section", "article"):
+        page = f"<body><div><{tag}><p>{long}</p></{tag}><{tag}><p>{short}</p></{tag}></div></body>"
+        assert main_text(page) == long + short
+
+
 def test_measures_of_text(spark, odd_docs):
     text = " ".join(f"w{i % 9}" for i in range(20)) + "\nline #1\n\nline #1\n  \n  \nÜ%"
     docs = spark.createDataFrame([(1, text, 5)], "doc_id int, text string, n_words int")
