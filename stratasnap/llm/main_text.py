@@ -7,7 +7,8 @@ nodes above a threshold are content. The smallest element that holds all
 content is the article, and all of its text is returned, short paragraphs
 included. If a page marks nearly all of its content as ``<article>`` or
 ``<main>``, only these count. Menus, headers, footers, sidebars, notices, adverts,
-forms and reader comments never count, wherever they stand.
+forms and reader comments never count, wherever they stand; but a name such as
+``has-sidebar`` on an element around the article itself means nothing.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ newsletter subscribe subscription signup login share sharing social related reco
 recommendations sidebar nav navbar navigation menu breadcrumb breadcrumbs pagination pager footer
 masthead comment comments disqus respond replies widget""".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu".split())
+COMMENTS = frozenset("comment comments disqus respond replies".split())
 NEVER_NOISE = frozenset(("html", "body", "main", "article"))
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label
@@ -59,12 +61,14 @@ class Element:
     parent: Element | None
     path: str
     noise: bool
+    comments: bool = False  # marked as noise by a name of reader comments
 
 
 @dataclass
 class Page:
     """Text nodes in page order: the element they stand in, and their text."""
 
+    elements: list[Element] = field(default_factory=list)
     owners: list[Element] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     breaks: list[bool] = field(default_factory=list)  # a block begins before the node
@@ -120,15 +124,53 @@ def read_page(source: str) -> Page:
                 close({"p"}, CONTAINERS)
             elif name in ENDS:
                 close(ENDS[name], CONTAINERS - ENDS[name])
-            top = Element(name, top, top.path if name in INLINE else f"{top.path}/{name}",
-                          top.noise or is_noise(name, tag["attributes"]))
+            noise = is_noise(name, tag["attributes"])
+            top = Element(name, top, top.path if name in INLINE else f"{top.path}/{name}", noise,
+                          noise and not COMMENTS.isdisjoint(
+                              re.split(r"[^a-z]+", tag["attributes"].lower())))
+            page.elements.append(top)
     if at < len(source):
         page.owners.append(top)
         page.parts.append(html.unescape(source[at:]))
         page.breaks.append(block)
+    spread_noise(page)
     return page
 
 
+def spread_noise(page: Page) -> None:
+    """Count all that noise elements hold as noise, unless they hold the page's article.
+
+    That is the longest ``<article>`` or ``<main>``, if longer than all text
+    outside noise. On pages that have none with text there, it is what holds over
+    half of the content; reader comments only if all other text is noise.
+    """
+    nodes = [i for i, part in enumerate(page.parts) if part.strip()]
+    marked = [e for e in page.elements if e.noise]
+    if not marked or not nodes:
+        return
+    inside: set[int] = set()
+    for element in page.elements:
+        if element.noise or id(element.parent) in inside:
+            inside.add(id(element))
+    lengths = [(i, len(page.parts[i].strip())) for i in nodes]
+    text = content_sums(lengths, page)
+    clear = sum(n for i, n in lengths if id(page.owners[i]) not in inside)
+    article = max((e for e in page.elements if e.name in ("article", "main")),
+                  key=lambda e: text.get(id(e), 0), default=None)
+    longest = text.get(id(article), 0)
+    if longest > clear:
+        while article is not None:
+            article.noise = False
+            article = article.parent
+    elif not longest or id(article) in inside:
+        content = content_nodes(page, nodes)
+        sums, half = content_sums(content, page), sum(n for _, n in content) / 2
+        for e in marked:
+            e.noise = sums.get(id(e), 0) <= half or e.comments and clear > 0
+    for e in page.elements:
+        e.noise = e.noise or e.parent.noise
+
+
 def smooth(values: list[float]) -> list[float]:
     """Each value averaged with its neighbours, which weigh half."""
     around = [values[0], *values, values[-1]]

@@ -63,6 +63,17 @@ def test_main_text_keeps_short_sections_and_all_articles():
         assert main_text(page) == long + short
 
 
+def test_noise_names_around_the_article_mean_nothing():
+    # made-up pages
+    text, reply = "A sentence, with marks. " * 9, "I like it, thanks. " * 30
+    menu, replies = "<nav>Home</nav>", f'<div id="comments"><p>{reply}</p></div>'
+    for page in (f'<div class="content has-sidebar"><article><p>{text}</p></article></div>',
+                 f"<form>{menu}<div><p>{text}</p></div></form>",
+                 f'<div class="has-sidebar"><article><p>{text}</p></article>{replies}</div>',
+                 f"<div><p>{text}</p></div>{replies}"):
+        assert main_text(f"<body>{menu}{page}</body>") == text.strip()
+
+
 def test_measures_of_text(spark, odd_docs):
     text = " ".join(f"w{i % 9}" for i in range(20)) + "\nline #1\n\nline #1\n  \n  \nÜ%"
     docs = spark.createDataFrame([(1, text, 5)], "doc_id int, text string, n_words int")
