@@ -188,6 +188,11 @@ def predict(docs: DataFrame, network: ByteNetwork | None, text: str = "text",
 
 def remove_undetermined(docs: DataFrame, network: ByteNetwork | None, text: str = "text",
                         least_score: float = 0.4) -> DataFrame:
-    """The documents whose language is found with ``least_score``, with their own columns only."""
+    """The documents whose language is found with ``least_score``, with their own columns only.
+
+    Without a network, all documents with a letter are kept.
+    """
+    if network is None:
+        return docs.filter(F.col(text).rlike(r"\p{L}"))
     return texts.select_rows(docs, text, lambda rows, body: predict(rows, network, body).filter(
         (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)))

@@ -43,6 +43,7 @@ def test_language(corpus, odd_docs):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
     left = language_id.remove_undetermined(odd_docs, network)
     assert left.columns == odd_docs.columns and left.filter("doc_id < 4").isEmpty()
+    assert language_id.remove_undetermined(odd_docs, None).count() == 7
 
 
 def test_quality(corpus, odd_docs):
