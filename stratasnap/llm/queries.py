@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from stratasnap.llm import (
     decontamination, host_reputation, language_id, language_model, main_text, near_duplicates,
-    packing, quality_classifier, quality_rules, texts, toxicity,
+    packing, quality_classifier, quality_rules, ranked_search, source_divergence, texts, toxicity,
+    verbatim_repeats,
 )
 from stratasnap.llm.host_reputation import UrlRule
 from stratasnap.sources.tables import read_table
@@ -113,3 +114,22 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(F.sort_array(items), ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"))
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that occur elsewhere too."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return verbatim_repeats.remove_repeats(docs).select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def search_results(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that fit each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, root, "documents"),
+                                        read_table(spark, root, "benchmark"))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that each of them favours."""
+    return source_divergence.compare_sources(read_table(spark, root, "documents"))
