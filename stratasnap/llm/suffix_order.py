@@ -2,11 +2,11 @@
 
 The Burrows-Wheeler transform (BWT) of a collection is the symbol before each
 of its suffixes, the suffixes being sorted. It grows by one symbol of every
-string in each round, from the strings' ends to their beginnings: sorting the
-transform stably by symbol tells where the suffixes that are one symbol
-longer belong. The length of the prefix that each suffix shares with the one
-before it is kept alongside. Both columns are read and written anew from front
-to back in each round.
+string in each round, from the strings' ends to their beginnings: the places of
+a symbol in the transform, in order, tell where the suffixes that begin with it
+belong. The length of the prefix that each suffix shares with the one before it
+is kept alongside. All columns are read and written anew from front to back in
+each round.
 """
 
 from __future__ import annotations
@@ -24,6 +24,15 @@ def _longest_shared(lcp: np.ndarray, before: np.ndarray, at: np.ndarray) -> np.n
     return found
 
 
+def _merged(old: np.ndarray, new: np.ndarray | int, place: np.ndarray) -> np.ndarray:
+    """``old`` with ``new`` elements put in so that they come to stand at ``place``."""
+    is_old = np.ones(len(old) + len(place), bool)
+    is_old[place] = False
+    both = np.empty(len(is_old), old.dtype)
+    both[is_old], both[place] = old, new
+    return both
+
+
 def collection_order(data: np.ndarray, start: np.ndarray, end: np.ndarray, most: int
                      ) -> tuple[np.ndarray, np.ndarray]:
     """BWT and shared prefix lengths of the strings ``data[start[i]:end[i]]``.
@@ -38,29 +47,37 @@ def collection_order(data: np.ndarray, start: np.ndarray, end: np.ndarray, most:
     bwt = np.where(size > 0, symbols[np.maximum(end - 1, 0)], 0).astype(np.uint8)
     lcp = np.zeros(n, kind)
     latest, owner = np.arange(n), np.arange(n)
+    tails, first = np.zeros(0, np.int64), np.zeros(257, np.int64)
     for length in range(1, int(size.max(initial=0)) + 1):
-        tails = np.argsort(bwt, kind="stable")[np.count_nonzero(bwt == 0):]
-        is_latest = np.zeros(len(bwt), bool)
-        is_latest[latest] = True
-        new = np.flatnonzero(is_latest[tails])
-        owner = owner[np.searchsorted(latest, tails[new])]
-        latest = new + n
+        # the latest suffixes grow by the symbols before them, and go between older ones
+        before = bwt[latest]
+        order = np.argsort(before, kind="stable")[np.count_nonzero(before == 0):]
+        latest, owner, before = latest[order], owner[order], before[order]
+        counts = np.bincount(before, minlength=256)
+        place, done = np.arange(len(latest)), 0
+        for symbol in np.flatnonzero(counts):
+            own = slice(done, done + counts[symbol])
+            older = tails[first[symbol]:first[symbol + 1]]
+            place[own] += first[symbol] + np.searchsorted(older, latest[own])
+            done = own.stop
+        first[1:] += np.cumsum(counts)
+        tails = _merged(tails, latest, place)
+        latest = place + n
 
         is_new = np.zeros(n + len(tails) + 1, bool)
         is_new[latest] = True
         after = latest[~is_new[latest + 1]] + 1
-        changed = np.concatenate([latest, after[after < n + len(tails)]]) - n
+        after = after[after < n + len(tails)]
+        changed = np.concatenate([latest, after]) - n
         changed = changed[changed > 0]
         changed = changed[bwt[tails[changed]] == bwt[tails[changed - 1]]]
         shared = np.minimum(_longest_shared(lcp, tails[changed - 1], tails[changed]), most - 1) + 1
 
-        old = ~is_new[:-1]
-        longer, kept = size[owner] > length, (bwt, lcp)
-        bwt, lcp = np.zeros(len(old), np.uint8), np.zeros(len(old), kind)
-        bwt[old], lcp[old] = kept
-        bwt[latest[longer]] = symbols[end[owner[longer]] - 1 - length]
-        lcp[after[after < len(old)]] = 0
+        symbol = np.where(size[owner] > length, symbols[end[owner] - 1 - length], 0)
+        bwt, lcp = _merged(bwt, symbol, latest), _merged(lcp, 0, latest)
+        lcp[after] = 0
         lcp[changed + n] = shared
+        tails = np.flatnonzero(~is_new[:-1])[tails]
     return bwt, lcp
 
 
