@@ -33,6 +33,8 @@ WANTED = 200
 TERMS_AT_ONCE = 100_000
 SHARES_AT_ONCE = 2_000_000
 MERGED_AT_ONCE = 16
+#: Larger blocks of text send fewer counts on, but take more memory.
+BLOCK_BYTES = 8 << 20
 _BLOCK = 512
 
 
@@ -40,7 +42,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
     """``lang``, ``source``, ``term``, its count and the number of documents that hold it."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in texts.text_blocks(batch, "text"):
+            for block in texts.text_blocks(batch, "text", BLOCK_BYTES):
                 data, offsets = texts.utf8_bytes(block.column("text"))
                 words = split_words(data, offsets, LETTERS, fold_case=True)
                 lang, source = (block.column(c).dictionary_encode() for c in ("lang", "source"))
@@ -177,11 +179,12 @@ def compare_sources(docs: DataFrame, min_docs: int = MIN_DOCS, wanted: int = WAN
     of_term = Window.partitionBy("lang", "term")
     terms = texts.materialise(
         term_counts(docs).withColumns({"lang_n": F.sum("n").over(of_term),
-                                       "held": F.sum("n_docs").over(of_term)})
-        .filter(F.col("held") >= min_docs).select("lang", "source", "term", "n", "lang_n"))
+                                       "held": F.sum("n_docs").over(of_term),
+                                       "new": F.col("source") == F.min("source").over(of_term)})
+        .filter(F.col("held") >= min_docs).select("lang", "source", "term", "n", "lang_n", "new"))
     sizes = terms.groupBy("lang", "source").agg(F.sum("n").alias("n"))
     langs = terms.groupBy("lang").agg(F.sum("n").alias("lang_size"),
-                                      F.count_distinct("term").alias("v"))
+                                      F.count_if("new").alias("v"))
     groups = texts.materialise(
         docs.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left")
         .join(langs, "lang", "left").select("lang", "source", *[
@@ -195,7 +198,7 @@ def compare_sources(docs: DataFrame, min_docs: int = MIN_DOCS, wanted: int = WAN
     apart = skyband(favoured, wanted).select(
         "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
         F.expr("(p - q) * (p - q) div q").alias("value"))
-    pairs = pair_values(terms.drop("lang_n"), groups.drop("lang_size")).select(
+    pairs = pair_values(terms.drop("lang_n", "new"), groups.drop("lang_size")).select(
         "lang", "source", F.lit("pair").alias("part"), "item", "value")
     ranked = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
     return pairs.unionAll(apart).withColumn("rank", F.row_number().over(ranked)).filter(
