@@ -14,7 +14,9 @@ has no partner at all: most documents end there.
    sets still meet in one. Sets that meet form candidate groups.
 3. In each group, Jaccard similarities are computed on the full sets until
    all links are known that change the components. Groups above
-   ``GROUP_SETS`` sets are dealt out over tasks.
+   ``GROUP_SETS`` sets are dealt out over tasks. If their sets turn out to
+   have little but common passages to share, they are first grouped anew by
+   their rarest shingles.
 
 Equal sets are one set throughout, so copies never meet each other.
 """
@@ -37,6 +39,8 @@ BAND_RATIO = 4
 SHINGLES_PER_CELL = 1.5
 GROUP_SETS = 1500
 ANCHORS = 16
+#: Shingles whose cells one task counts.
+SHARD_SHINGLES = 8_000_000
 #: Up to so many keys of documents in candidate groups are broadcast; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
 BLOCK_ROWS = 1 << 12
@@ -63,9 +67,8 @@ def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     keys = np.sort(doc << np.uint64(HASH_BITS) | np.concatenate(parts) >> np.uint64(64 - HASH_BITS))
     if len(keys):
         keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
-    first = np.searchsorted(keys, np.arange(len(column) + 1, dtype=np.uint64)
-                            << np.uint64(HASH_BITS))
-    return keys & np.uint64((1 << HASH_BITS) - 1), first
+    sizes = np.bincount((keys >> np.uint64(HASH_BITS)).astype(np.int64), minlength=len(column))
+    return keys & np.uint64((1 << HASH_BITS) - 1), np.concatenate([[0], np.cumsum(sizes)])
 
 
 def set_ids(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -125,12 +128,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield block.slice(i, BLOCK_ROWS)
 
 
-def shared_cells(docs: DataFrame, similarity: float) -> DataFrame:
+def shared_cells(docs: DataFrame, similarity: float, shards: int) -> DataFrame:
     """Cells that at least two different sets have: set, role, ``need``, cell and its sets.
 
     Cells travel as packed arrays, one for each block of documents and shard.
     """
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
@@ -243,12 +245,46 @@ def link_groups(rows: DataFrame, similarity: float) -> DataFrame:
     return rows.groupBy("part").applyInArrow(link, "a bigint, b bigint")
 
 
-def similar_sets(sets: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+def sharing_rare_shingles(rows: DataFrame, similarity: float) -> DataFrame:
+    """``node`` and ``component``: sets that may be similar, by the rarest shingles of each.
+
+    Two similar sets share one of so many of their rarest shingles as either
+    may lack in the other, and one more. ``rows`` holds ``component``, ``set_id``
+    and ``shingles``.
+    """
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                shingles = np.frombuffer(batch.column("shingles")[i].as_py(), np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(shingles), batch.column(c)[i].as_py()))
+                     for c in ("component", "set_id")]
+                    + [pa.array(np.full(len(shingles), len(shingles))), pa.array(shingles)],
+                    names=["component", "set_id", "size", "shingle"])
+
+    each = rows.select("component", "set_id", "shingles").mapInArrow(
+        single, "component bigint, set_id bigint, size bigint, shingle bigint")
+    counts = each.groupBy("component", "shingle").agg(F.count("*").alias("n")).filter("n > 1")
+    own = Window.partitionBy("set_id")
+    rare = (each.join(counts, ["component", "shingle"])
+            .withColumns({"shared": F.count("*").over(own),
+                          "rank": F.row_number().over(own.orderBy("n", "shingle"))})
+            .filter(F.col("rank") <= F.col("shared") + 1 - F.ceil(similarity * F.col("size") - 1e-9))
+            .select("component", "shingle", "set_id"))
+    rare = texts.materialise(rare)
+    lowest = rare.groupBy("component", "shingle").agg(F.min("set_id").alias("low"))
+    return connected_components(rare.join(lowest, ["component", "shingle"])
+                                .select(F.col("set_id").alias("a"), F.col("low").alias("b")))
+
+
+def similar_sets(sets: DataFrame, groups: DataFrame, similarity: float, closest: bool = False
+                 ) -> DataFrame:
     """Components of similar sets, from their shingles and candidate groups.
 
     A large group is dealt out over parts that share a few anchors. Its
     sets that are not in the largest component afterwards are then compared
-    with all parts.
+    with all parts; if they are many, the group is first split by rare
+    shingles, unless it is ``closest`` already.
     """
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
     rows = sets.join(groups.join(sizes, "component"), F.col("set_id") == F.col("node"))
@@ -278,26 +314,28 @@ def similar_sets(sets: DataFrame, groups: DataFrame, similarity: float) -> DataF
     counts = labelled.groupBy("component", "label").agg(F.count("*").alias("n"))
     largest = counts.groupBy("component").agg(F.max_by("label", F.struct("n", "label")).alias("main"))
     apart = labelled.join(largest, "component").filter("label <> main").drop("main")
-    again = labelled.unionAll(everywhere(apart).select(*labelled.columns))
-    more = link_groups(again.select(F.struct("component", "own").alias("part"), "set_id", "label",
-                                    "shingles"), similarity)
+    if not closest and apart.count() > GROUP_SETS:
+        distinct = large.dropDuplicates(["set_id"])
+        closer = texts.materialise(sharing_rare_shingles(distinct, similarity))
+        more = similar_sets(distinct.select("set_id", "shingles"), closer, similarity, closest=True) \
+            .select(F.col("node").alias("a"), F.col("component").alias("b"))
+    else:
+        again = labelled.unionAll(everywhere(apart).select(*labelled.columns))
+        more = link_groups(again.select(F.struct("component", "own").alias("part"), "set_id",
+                                        "label", "shingles"), similarity)
     return connected_components(links.unionAll(more))
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                    similarity: float = 0.75) -> DataFrame:
-    """``key``, ``n_shingles`` and ``component_id`` of each document.
-
-    The component id is the smallest key among all documents that can be
-    reached by links of at least the given similarity. Null, empty and
-    wordless texts have no shingles and no links. Repeated rows are returned
-    as often as they come; they are copies of each other.
-    """
+def grouped_sets(docs: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
+    """``key``, ``n_shingles``, ``set_id`` and ``component_id`` of each row."""
     docs = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     plain = texts.materialise(texts.map_texts(
         docs, "text", "n_shingles bigint, set_id bigint", _block_wise(_sets, 2), ["key"]))
     filled = plain.filter("n_shingles > 0").groupBy("set_id").agg(F.min("key").alias("low"))
-    groups = texts.materialise(candidate_groups(shared_cells(docs, similarity)))
+    total = plain.agg(F.sum("n_shingles")).first()[0] or 0
+    shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                 -(-total // SHARD_SHINGLES))
+    groups = texts.materialise(candidate_groups(shared_cells(docs, similarity, shards)))
     wanted = texts.materialise(filled.join(groups, F.col("set_id") == F.col("node"))
                                .select("low").distinct())
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
@@ -310,32 +348,60 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     lowest = named.groupBy("component").agg(F.min("low").alias("component_id"))
     ids = named.join(lowest, "component").select(F.col("set_id").alias("named"), "component_id")
     return plain.join(ids, (F.col("set_id") == F.col("named")) & (F.col("n_shingles") > 0), "left") \
-        .select(F.col("key").alias(key), "n_shingles",
-                F.coalesce("component_id", "key").alias("component_id"))
+        .select("key", "n_shingles", "set_id", F.coalesce("component_id", "key").alias("component_id"))
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                    similarity: float = 0.75) -> DataFrame:
+    """``key``, ``n_shingles`` and ``component_id`` of each document.
+
+    The component id is the smallest key among all documents that can be
+    reached by links of at least the given similarity. Null, empty and
+    wordless texts have no shingles and no links. Repeated rows are returned
+    as often as they come; they are copies of each other.
+    """
+    return grouped_sets(docs, key, text, similarity).select(
+        F.col("key").alias(key), "n_shingles", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
                            similarity: float = 0.75) -> DataFrame:
-    """``docs`` without near duplicates: of each group, the document with the smallest key stays.
+    """``docs`` without near duplicates: of each group, one document with the smallest key stays.
 
-    Rows without a key stay. Of fully equal rows one stays.
+    Rows are judged by key and text, so a repeated key keeps each of its texts
+    that resembles no other. Rows without a key and texts without words stay,
+    but of equal rows with a key one stays.
     """
-    found = near_duplicates(docs, key, text, similarity).groupBy(F.col(key).alias("__key")).agg(
-        F.min("component_id").alias("low"), F.count("*").alias("n"))
-    known = texts.materialise(found.filter(F.col("__key").isNotNull() & (
-        (F.col("low") != F.col("__key")) | (F.col("n") > 1))))
-    small = known.count() <= BROADCAST_IDS
-
-    def keys(condition: str) -> DataFrame:
-        some = known.filter(condition).select("__key")
-        return F.broadcast(some) if small else some
-
-    same = docs[key] == F.col("__key")
-    left = docs.join(keys("low <> __key"), same, "left_anti")
-    if known.filter("n > 1").isEmpty():
-        return left
-    return left.join(keys("n > 1"), same, "left_anti").unionAll(
-        left.join(keys("n > 1"), same, "left_semi").dropDuplicates())
+    found = grouped_sets(docs, key, text, similarity).filter("key IS NOT NULL")
+    sets = found.groupBy("component_id", "key", "set_id", (F.col("n_shingles") > 0).alias("filled")) \
+        .agg(F.count("*").alias("n"))
+    first = sets.filter("filled").groupBy("component_id").agg(
+        F.min(F.struct("key", "set_id")).alias("first"))
+    judged = texts.materialise(
+        sets.join(first, "component_id", "left").select(
+            F.col("key").alias("__key"), F.col("set_id").alias("__own"), "n",
+            (~F.col("filled") | (F.struct("key", "set_id") == F.col("first"))).alias("stays"))
+        .filter("n > 1 OR NOT stays"))
+    if judged.isEmpty():
+        return docs
+    small = judged.count() <= BROADCAST_IDS
+
+    def judge(rows: DataFrame, body: str) -> DataFrame:
+        own = rows.columns[docs.columns.index(key)]
+        rows = texts.map_texts(rows, body, "__n bigint, __set bigint", _block_wise(_sets, 2))
+
+        def those(condition: str) -> list:
+            some = judged.filter(condition)
+            return [F.broadcast(some) if small else some,
+                    (rows[own] == F.col("__key")) & (rows["__set"] == F.col("__own"))]
+
+        left = rows.join(*those("NOT stays"), "left_anti")
+        if judged.filter("stays").isEmpty():
+            return left
+        return left.join(*those("stays"), "left_anti").unionAll(
+            left.join(*those("stays"), "left_semi").dropDuplicates([own, "__set"]))
+
+    return texts.select_rows(docs, text, judge)
 
 
 def _block_wise(compute: Callable, columns: int) -> Callable:

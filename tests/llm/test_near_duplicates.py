@@ -51,6 +51,40 @@ def test_one_of_each_group_stays(spark, odd_docs):
     assert near_duplicates.near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_a_repeated_key_keeps_its_unrelated_text(spark):
+    words = [" ".join(f"{x}{i}" for i in range(30)) for x in "ab"]
+    rows = [(3, words[0], "x"), (5, words[0] + " end", "x"), (5, words[1], "x"), (6, "", "x"),
+            (5, words[1], "y"), (7, words[1], "x"), (6, "", "x"), (6, "c", "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, set_id string")
+    left = near_duplicates.keep_one_of_each_group(docs)
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == \
+        [(3, words[0]), (5, words[1]), (6, ""), (6, "c")]
+
+
+@pytest.mark.parametrize("rows", [4095, 4096, 5000])
+def test_many_short_texts_in_one_block(spark, rows):
+    docs = spark.range(rows).selectExpr("id AS doc_id", "concat('text ', id div 2) AS text")
+    found = near_duplicates.near_duplicates(docs.coalesce(1)).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == \
+        {(i, 1, i - i % 2) for i in range(rows)}
+
+
+def test_texts_that_only_share_a_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP_SETS", 50)
+    common = " ".join(f"c{i}" for i in range(120))
+    rows = [(i, common + "".join(f" w{i // 2 if i < 20 else i}x{k}" for k in range(50)) + f" {i}")
+            for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    compared = []
+    link = near_duplicates.link_groups
+    monkeypatch.setattr(near_duplicates, "link_groups",
+                        lambda rows, s: compared.append(rows.count()) or link(rows, s))
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert {r.doc_id: r.component_id for r in found} == \
+        {i: i - i % 2 if i < 20 else i for i in range(600)}
+    assert sum(compared) < 2 * len(rows)
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(200).selectExpr("id AS a", "id + 1 AS b").unionAll(
         spark.sql("SELECT 900L AS a, 901L AS b"))
