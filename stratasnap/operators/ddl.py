@@ -466,18 +466,24 @@ def path_collisions(paths: DataFrame) -> DataFrame:
     ).filter(F.col("n_objects") >= 2)
 
 
+def _broken(df: DataFrame, part: str, text: str = "stmt", key: str = "object_id") -> DataFrame:
+    return df.filter(F.col(text).isNull()).select(
+        "database_name", F.col(key).alias("object_id"), F.lit(part).alias("part"))
+
+
+def incomplete_lines(cat: Catalog) -> DataFrame:
+    """Objects with a column, key or check line that came out NULL: ``part`` tells which."""
+    return _broken(render_column_defs(cat), "column", "line") \
+        .unionByName(_broken(render_key_constraints(cat), "key", "line")) \
+        .unionByName(_broken(render_checks(cat), "check", "line", "parent_object_id"))
+
+
 def incomplete_objects(cat: Catalog, objects_all: DataFrame) -> Logged:
     """Objects with a line or statement that came out NULL, so that their script would lack it."""
-    def broken(df: DataFrame, part: str, text: str = "stmt", key: str = "object_id") -> DataFrame:
-        return df.filter(F.col(text).isNull()).select(
-            "database_name", F.col(key).alias("object_id"), F.lit(part).alias("part"))
-
-    found = broken(render_column_defs(cat), "column", "line") \
-        .unionByName(broken(render_key_constraints(cat), "key", "line")) \
-        .unionByName(broken(render_checks(cat), "check", "line", "parent_object_id")) \
-        .unionByName(broken(render_indexes(cat), "index")) \
-        .unionByName(broken(render_foreign_keys(cat), "foreign key", key="parent_object_id")) \
-        .unionByName(broken(render_properties(cat, objects_all), "property", key="major_id")) \
+    found = incomplete_lines(cat) \
+        .unionByName(_broken(render_indexes(cat), "index")) \
+        .unionByName(_broken(render_foreign_keys(cat), "foreign key", key="parent_object_id")) \
+        .unionByName(_broken(render_properties(cat, objects_all), "property", key="major_id")) \
         .distinct()
     return Logged(found, to_events(
         found, "ERROR", F.col("database_name"),
@@ -496,6 +502,11 @@ def failed_scopes(*events: DataFrame) -> DataFrame:
 
 def statements(cat: Catalog, objects_all: DataFrame) -> DataFrame:
     """``(database_name, kind, object_key, section, sort_key, stmt)`` of every file."""
+    return all_statements(cat, objects_all).filter(F.col("stmt").isNotNull())
+
+
+def all_statements(cat: Catalog, objects_all: DataFrame) -> DataFrame:
+    """As ``statements``, with a NULL ``stmt`` where a statement can't be rendered."""
     def obj(df: DataFrame, section: int, sort_key: Column, stmt: str = "stmt",
             key: str = "object_id") -> DataFrame:
         return df.select("database_name", F.lit("object").alias("kind"),
@@ -545,7 +556,7 @@ def statements(cat: Catalog, objects_all: DataFrame) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.filter(F.col("stmt").isNotNull())
+    return out
 
 
 def assemble_files(paths: DataFrame, stmts: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import config, ddl, harvest
+from ..operators import config, ddl, harvest, rebuild
 from ..operators.harvest import Catalog
 from ..operators.snapshot import hash_content
 from ..sources.tables import Tables
+from .data_jobs import config_table_scripts
 
 
 def full_catalog(t: Tables) -> Catalog:
@@ -148,3 +149,10 @@ def cross_database_table_variants(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("database_name").alias("n_databases"),
         F.count_distinct("create_stmt").alias("n_variants"),
     ).filter(F.col("n_databases") >= 2)
+
+
+def rebuild_database(spark: SparkSession, root: str) -> DataFrame:
+    """All statements and table data of each online database, in an order that rebuilds it."""
+    t = Tables(spark, root)
+    cat, online = target_catalog(t)
+    return rebuild.rebuild_order(cat, t.catalog_objects, online, config_table_scripts(t).result).result
