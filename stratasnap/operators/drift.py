@@ -31,8 +31,11 @@ def managed_extension(path: Column) -> Column:
 
 
 def decode_published(content: Column) -> Column:
-    """UTF-8 text of a published file with a leading byte order mark removed."""
-    return F.regexp_replace(F.decode(content, "UTF-8"), "^\\x{FEFF}", "")
+    """UTF-8 text of a published file with a leading byte order mark removed.
+
+    Bytes that are no UTF-8, as in foreign files, become replacement characters.
+    """
+    return F.regexp_replace(F.make_valid_utf8(content.cast("string")), "^\\x{FEFF}", "")
 
 
 def scan_published_tree(published: DataFrame) -> DataFrame:
@@ -142,6 +145,13 @@ def drift_check(snapshot: DataFrame, published: DataFrame) -> DataFrame:
         .select("path", "status")
 
 
+def verify_tree(snapshot: DataFrame, tree: DataFrame) -> DataFrame:
+    """``path``, ``length``, ``content_hash`` and drift status of every file of a tree read back."""
+    status = drift_check(snapshot, tree).select(F.lower("path").alias("_k"), "status")
+    return tree.select("path", "length", F.sha2("content", 256).alias("content_hash"),
+                       F.lower("path").alias("_k")).join(status, "_k", "left").drop("_k")
+
+
 def drift_report(drift: DataFrame, limit: int = REPORT_LIMIT) -> Logged:
     """The first ``limit`` findings in report order with the total count.
 
