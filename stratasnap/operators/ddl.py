@@ -8,7 +8,7 @@ kind separates id spaces (objects, schemas, types).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import (
@@ -562,13 +562,10 @@ def all_statements(cat: Catalog, objects_all: DataFrame) -> DataFrame:
 def assemble_files(paths: DataFrame, stmts: DataFrame) -> DataFrame:
     """Header plus statements in (section, sort key) order, each followed by ``GO``.
 
-    Of objects with the same path ignoring case, the first by name gets the file.
+    Objects that share a path have a row each; ``path_collisions`` tells which.
     """
     key = ["database_name", "kind", "object_key"]
-    same = Window.partitionBy("database_name", F.lower("relative_path")).orderBy(
-        "object_name", "object_type", "object_key")
-    paths = paths.filter(F.col("relative_path").isNotNull()).withColumn(
-        "_place", F.row_number().over(same)).filter("_place = 1").drop("_place")
+    paths = paths.filter(F.col("relative_path").isNotNull())
     per_file = stmts.groupBy(*key).agg(
         ordered_join(F.concat(F.col("stmt"), F.lit(CRLF + "GO" + CRLF)),
                      [F.col("section"), F.col("sort_key")], CRLF).alias("body"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import config, ddl, harvest, rebuild
+from ..operators import config, ddl, harvest, rebuild, references
 from ..operators.harvest import Catalog
 from ..operators.snapshot import hash_content
 from ..sources.tables import Tables
@@ -119,7 +119,8 @@ def ddl_files(t: Tables) -> DataFrame:
 
 def assemble_files(spark: SparkSession, root: str) -> DataFrame:
     return ddl_files(Tables(spark, root)).select(
-        "database_name", "relative_path", "object_type", "body", "content")
+        "database_name", "relative_path", "object_type", "schema_name", "object_name", "body",
+        "content")
 
 
 def generate_ddl_files(spark: SparkSession, root: str) -> DataFrame:
@@ -156,3 +157,8 @@ def rebuild_database(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     cat, online = target_catalog(t)
     return rebuild.rebuild_order(cat, t.catalog_objects, online, config_table_scripts(t).result).result
+
+
+def find_broken_references(spark: SparkSession, root: str) -> DataFrame:
+    """Keys, indexes and foreign keys whose scripts name something that the catalog lacks."""
+    return references.broken_references(full_catalog(Tables(spark, root)))
