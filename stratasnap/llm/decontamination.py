@@ -5,8 +5,8 @@ from which a benchmark passage can start at all (the first two words stand
 together in the benchmark), sorted by the words that follow. Each benchmark
 suffix is binary-searched in it. Its first ``width`` words, or a shorter
 item as a whole, form its window; the range of equal suffixes holds every
-place where the window occurs. Occurrences that touch or overlap are joined
-into the longest passages shared with an item.
+place where the window occurs. Occurrences that follow each other both in the
+document and in the item make up the longest passages that the two share.
 
 Documents never move: only the benchmark travels, in parts of at most
 ``part_bytes`` of text, one pass over the documents for each part.
@@ -53,8 +53,9 @@ class BenchmarkWindows:
                                + np.where(length > 1, codes[np.minimum(start + 1, len(codes) - 1)],
                                           0)) if len(start) else np.zeros(0, np.int64)
         # windows of equal words are one window that may belong to several items
-        order = np.lexsort((item, length, keys))
+        order = np.lexsort((start, length, keys))
         keys, length, item = keys[order], length[order], item[order]
+        self.item_place = (start - words.first[words.doc[start]])[order]
         new = np.ones(len(keys), bool)
         new[1:] = (keys[1:] != keys[:-1]) | (length[1:] != length[:-1])
         self.low, self.length = keys[new], length[new]
@@ -99,13 +100,16 @@ class BenchmarkWindows:
         owners = self.item_first[window + 1] - self.item_first[window]
         which = np.repeat(np.arange(len(window)), owners)
         rank = np.arange(len(which)) - np.repeat(np.cumsum(owners) - owners, owners)
-        item = self.item[self.item_first[window[which]] + rank]
+        owner = self.item_first[window[which]] + rank
+        item = self.item[owner]
         start, end = at[which], at[which] + self.length[window[which]]
         doc = words.doc[start]
-        order = np.lexsort((start, item, doc))
-        doc, item, start, end = doc[order], item[order], start[order], end[order]
+        shift = start - self.item_place[owner]  # equal for words that run on in both texts
+        order = np.lexsort((start, shift, item, doc))
+        doc, item, start, end, shift = (x[order] for x in (doc, item, start, end, shift))
         new = np.ones(len(doc), bool)
-        new[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (start[1:] > end[:-1])
+        new[1:] = ((doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (shift[1:] != shift[:-1])
+                   | (start[1:] > end[:-1]))
         first = np.flatnonzero(new)
         last = np.maximum.reduceat(end, first)
         for d, i, s, e in zip(doc[first], item[first], start[first], last, strict=True):

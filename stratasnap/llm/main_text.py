@@ -29,12 +29,16 @@ from stratasnap.llm import texts
 UNREADABLE = "script|style|noscript|template|svg|iframe|object|textarea|select|title"
 # Elements around an article, or parts of one that aren't its text.
 AROUND = frozenset("nav header footer aside form button dialog menu head datalist".split())
-# Names in class and id attributes, or parts of them between hyphens and underscores.
+# Names in class and id attributes, also as the last word of longer names such as site-footer.
 NOISE = frozenset("""ad ads advert adverts advertisement advertisements adsbygoogle sponsor
 sponsored promo promotion banner cookie cookies consent gdpr notice popup modal overlay
 newsletter subscribe subscription signup login share sharing social related recommended
 recommendations sidebar nav navbar navigation menu breadcrumb breadcrumbs pagination pager footer
 masthead comment comments disqus respond replies widget""".split())
+# Words that may follow them: ad-box and comment-list are noise, notice-period is not.
+PLACES = frozenset("""area bar block bottom box container content frame inline inner item items left
+link links list menu module panel posts right section slot thread title top unit widget wrap
+wrapper""".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu".split())
 COMMENTS = frozenset("comment comments disqus respond replies".split())
 NEVER_NOISE = frozenset(("html", "body", "main", "article"))
@@ -48,7 +52,8 @@ ENDS_P = frozenset("""address article aside blockquote div dl fieldset figure fo
 h4 h5 h6 header hr main nav ol p pre section table ul""".split())
 CONTAINERS = frozenset("html body div article main section table ul ol dl td th".split())
 
-TAG = re.compile(rf"""<!--.*?(?:-->|\Z)|<(?P<raw>{UNREADABLE})\b.*?(?:</(?P=raw)\s*>|\Z)
+TAG = re.compile(rf"""<!--.*?(?:-->|\Z)
+    |<(?P<raw>{UNREADABLE})\b(?:(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>|.*?(?:</(?P=raw)\s*>|\Z))
     |<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>
     |</?[a-z][^>]*>|<[!?/][^>]*>""", re.I | re.S | re.X)
 ATTRIBUTE = re.compile(r"""([a-z-]+)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -74,6 +79,13 @@ class Page:
     breaks: list[bool] = field(default_factory=list)  # a block begins before the node
 
 
+def is_noise_name(name: str) -> bool:
+    words = re.split(r"[_-]+", name)
+    while len(words) > 1 and (words[-1] in PLACES or words[-1].isdigit()):
+        words.pop()
+    return words[-1] in NOISE
+
+
 def is_noise(name: str, attributes: str) -> bool:
     if name in AROUND:
         return True
@@ -81,7 +93,7 @@ def is_noise(name: str, attributes: str) -> bool:
         return False
     for key, value in ATTRIBUTE.findall(attributes):
         key, value = key.lower(), value.strip("\"'").lower()
-        if key in ("class", "id") and not NOISE.isdisjoint(re.split(r"[\s_-]+", value)):
+        if key in ("class", "id") and any(map(is_noise_name, value.split())):
             return True
         if key == "role" and value in ROLES or key == "aria-hidden" and value == "true":
             return True
@@ -198,10 +210,10 @@ def content_sums(content: list[tuple[int, float]], page: Page) -> dict[int, floa
     """Length of the content in each element that holds some, by the element's id."""
     sums: dict[int, float] = defaultdict(float)
     for i, n in content:
-        element: Element | None = page.owners[i]
-        while element is not None:
-            sums[id(element)] += n
-            element = element.parent
+        sums[id(page.owners[i])] += n
+    for element in reversed(page.elements):  # those inside an element come after it
+        if id(element) in sums:
+            sums[id(element.parent)] += sums[id(element)]
     return sums
 
 

@@ -55,6 +55,19 @@ def test_main_text_leaves_out_what_surrounds_an_article(spark):
         ("", 0), ("", 0), ("deep", 4), ("x<", 2)]
 
 
+def test_main_text_keeps_paragraphs_with_names_like_noise():
+    text = "A first sentence, long enough to stand out. "
+    names = ("notice-period", "social-history", "share-price", "comment_free")
+    page = "<article>" + "".join(f'<p class="{n}">{text}</p>' for n in names)
+    noise = ("site-footer", "ad-box-2", "x comment-list", "cookie_banner")
+    page += '<svg class="i"/><textarea/>' + "".join(f'<p class="{n}">Gone.</p>' for n in noise)
+    assert main_text(page + f"<svg><path d='x'/></svg>{text}") == (text * 5).strip()
+
+
+def test_deeply_nested_pages_take_no_longer():
+    assert main_text("<div>" * 20_000 + "One, two." + "<div>three" * 2_000) == "One, two." + " three" * 2_000
+
+
 def test_main_text_keeps_short_sections_and_all_articles():
     # made-up pages
     long, short = "A long sentence, with marks. " * 40, "A short section, also with text."
@@ -120,6 +133,11 @@ def test_passages_of_the_benchmark(spark, odd_docs):
            .collect()}
     assert got == {1: (14, 12, [("1", 1, 12)]), 2: (4, 2, [("2", 1, 2)]), 3: (3, 0, []),
                    4: (0, 0, []), 5: (10, 10, [("1", 0, 10)]), 6: (12, 0, [])}
+    long = spark.createDataFrame([(7, " ".join(f"w{i}" for i in range(40)))], "item_id int, text string")
+    apart = spark.createDataFrame([(" ".join(f"w{i}" for i in [*range(25, 37), *range(3, 14)]),)],
+                                  "text string")
+    assert [(p.start, p.length) for p in
+            decontamination.find_passages(apart, long).first().passages] == [(0, 12), (12, 11)]
     parts = decontamination.find_passages(docs, tests, part_bytes=20)
     assert parts.filter("size(passages) > 0").count() == 3
     left = decontamination.remove_contaminated(odd_docs, tests)
