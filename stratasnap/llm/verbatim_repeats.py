@@ -35,7 +35,9 @@ from stratasnap.llm.suffix_order import repeated_windows
 #: Bytes of an anchor, for windows of 200 bytes.
 ANCHOR_BYTES = 80
 #: Pieces whose suffix order is built at once; more under one anchor are dealt out again.
-PIECES_AT_ONCE = 2000
+PIECES_AT_ONCE = 10_000
+#: Up to so many ids of texts are broadcast to pick their rows; more are joined by shuffle.
+BROADCAST_IDS = 1_000_000
 PLACES = "array<struct<start:int,windows:int,anchor:bigint,piece:bigint>>"
 
 
@@ -87,21 +89,32 @@ def repeated_starts(bodies: DataFrame, length: int, size: int) -> DataFrame:
         (F.col("start") + F.col("last")).alias("last"))
 
 
+def _ids(some: DataFrame, key: str) -> DataFrame:
+    """Distinct ids, stored; marked for broadcast while they are few."""
+    found = texts.materialise(some.select(key).distinct())
+    return F.broadcast(found) if found.count() <= BROADCAST_IDS else found
+
+
 def _bodies_of(bodies: DataFrame, some: DataFrame, length: int) -> DataFrame:
     """``piece``, ``anchor``, ``n`` and ``body`` of pieces given by one place of each."""
     listed = some.groupBy("id").agg(F.collect_list(
         F.struct("anchor", "piece", "n", "start", "windows")).alias("places"))
     part = F.expr(f"substring(body, start + 1, windows + {length - 1})")
-    return (bodies.select("id", F.col("body").cast("binary").alias("body")).join(listed, "id")
+    # texts without such a piece stay where they are
+    own = bodies.join(_ids(some, "id"), "id", "left_semi")
+    return (own.select("id", F.col("body").cast("binary").alias("body")).join(listed, "id")
             .select("body", F.inline("places")).withColumn("body", part)
             .groupBy("anchor", "piece", "n").agg(F.first("body").alias("body")))
 
 
 def _compared(bodies: DataFrame, mixed: DataFrame, length: int) -> DataFrame:
     """Runs of repeated windows in pieces that occur once but share their anchor."""
-    shards = max(1, math.ceil(2 * mixed.count() / PIECES_AT_ONCE))
+    shards = max(1, math.ceil(1.5 * mixed.count() / PIECES_AT_ONCE))
 
     def compare(group: pa.Table) -> pa.Table:
+        # what only copies have in common is known already
+        anchor, n = group.column("anchor").to_numpy(), group.column("n").to_numpy()
+        group = group.filter(pa.array(np.isin(anchor, anchor[n == 1])))
         data, offsets = texts.utf8_bytes(
             group.column("body").combine_chunks().cast(pa.large_binary()).view(pa.large_string()))
         found = repeated_windows(data, offsets[:-1], offsets[1:], length)
@@ -131,9 +144,14 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200,
                         F.coalesce(docs[text].cast("string"), F.lit("")).alias("__body"))
     runs = repeated_starts(named.select(F.col("__id").alias("id"), F.col("__body").alias("body")),
                            length, anchor_bytes)
-    spans = runs.groupBy(F.col("id").alias("__own")).agg(
-        F.collect_set(F.struct("first", "last")).alias("__runs"))
-    return _without(named.join(spans, F.col("__id") == F.col("__own"), "left"), docs, length)
+    spans = texts.materialise(runs.groupBy(F.col("id").alias("__own")).agg(
+        F.collect_set(F.struct("first", "last")).alias("__runs")))
+    same = F.col("__id") == F.col("__own")
+    ids = _ids(spans, "__own")
+    whole = named.join(ids, same, "left_anti").withColumn(
+        "__runs", F.lit(None).cast(spans.schema["__runs"].dataType))
+    cut = named.join(ids, same, "left_semi").join(spans, same).drop("__own")
+    return _without(whole.unionByName(cut), docs, length)
 
 
 def _without(joined: DataFrame, docs: DataFrame, length: int) -> DataFrame:
