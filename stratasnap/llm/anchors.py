@@ -50,6 +50,10 @@ def lowest_of_each_run(keys: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(keys[:len(keys) - (size - length)], keys[size - length:])
 
 
+def _keys(hashes: np.ndarray) -> np.ndarray:
+    return hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64)
+
+
 def pieces(data: np.ndarray, offsets: np.ndarray, window: int, size: int
            ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First byte, number of windows, anchor and content hash of each piece.
@@ -61,8 +65,7 @@ def pieces(data: np.ndarray, offsets: np.ndarray, window: int, size: int
     if not len(long_texts):
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
     hashes = run_of_bytes(data, size)
-    keys = hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64)
-    anchor = (lowest_of_each_run(keys, window - size + 1) & _PLACE).astype(np.int32)
+    anchor = (lowest_of_each_run(_keys(hashes), window - size + 1) & _PLACE).astype(np.int32)
     step = np.zeros(len(anchor) + 1, np.int8)
     step[offsets[long_texts]] += 1
     step[offsets[long_texts + 1] - window + 1] -= 1
@@ -75,3 +78,25 @@ def pieces(data: np.ndarray, offsets: np.ndarray, window: int, size: int
     start, windows = bounds[:-1][kept], np.diff(bounds)[kept]
     return (start, windows, hashes[anchor[start]],
             run_hashes(data, start, start + windows + window - 1))
+
+
+def sharing_a_side(data: np.ndarray, offsets: np.ndarray, window: int, size: int) -> np.ndarray:
+    """Whether each of some different pieces can have a window that another one has too.
+
+    A window reaches beyond its anchor by half of its other bytes at least, to
+    the left or to the right. So pieces with a common window agree that far on
+    one side.
+    """
+    if len(offsets) < 2:
+        return np.zeros(0, bool)
+    start, end, side = offsets[:-1], offsets[1:], (window - size) // 2
+    lowest = lowest_of_each_run(_keys(run_of_bytes(data, size)), window - size + 1)
+    anchor = (lowest[start] & _PLACE).astype(np.int64)
+    longer = run_of_bytes(data, size + side)
+    shared = np.zeros(len(start), bool)
+    for first, inside in ((anchor - side, anchor - side >= start),
+                          (anchor, anchor + size + side <= end)):
+        own = np.flatnonzero(inside)
+        _, group, count = np.unique(longer[first[own]], return_inverse=True, return_counts=True)
+        shared[own] |= count[group] > 1
+    return shared

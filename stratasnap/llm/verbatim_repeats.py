@@ -29,13 +29,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from stratasnap.llm import texts
-from stratasnap.llm.anchors import pieces
+from stratasnap.llm.anchors import pieces, sharing_a_side
 from stratasnap.llm.suffix_order import repeated_windows
 
 #: Bytes of an anchor, for windows of 200 bytes.
 ANCHOR_BYTES = 80
 #: Pieces whose suffix order is built at once; more under one anchor are dealt out again.
-PIECES_AT_ONCE = 10_000
+PIECES_AT_ONCE = 2000
 #: Up to so many ids of texts are broadcast to pick their rows; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
 PLACES = "array<struct<start:int,windows:int,anchor:bigint,piece:bigint>>"
@@ -79,7 +79,7 @@ def repeated_starts(bodies: DataFrame, length: int, size: int) -> DataFrame:
     mixed = known.filter("mixed").select("anchor", "piece", "n", "one.*")
     crowded = texts.materialise(mixed.groupBy("anchor").count()
                                 .filter(F.col("count") > PIECES_AT_ONCE).select("anchor"))
-    runs = copies.unionAll(_compared(bodies, mixed.join(crowded, "anchor", "left_anti"), length))
+    runs = copies.unionAll(_compared(bodies, mixed.join(crowded, "anchor", "left_anti"), length, size))
     if not crowded.isEmpty():
         again = _bodies_of(bodies, mixed.join(crowded, "anchor", "left_semi"), length)
         runs = runs.unionAll(repeated_starts(again.select(F.col("piece").alias("id"), "body"),
@@ -107,16 +107,22 @@ def _bodies_of(bodies: DataFrame, some: DataFrame, length: int) -> DataFrame:
             .groupBy("anchor", "piece", "n").agg(F.first("body").alias("body")))
 
 
-def _compared(bodies: DataFrame, mixed: DataFrame, length: int) -> DataFrame:
+def _bytes(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return texts.utf8_bytes(
+        group.column("body").combine_chunks().cast(pa.large_binary()).view(pa.large_string()))
+
+
+def _compared(bodies: DataFrame, mixed: DataFrame, length: int, size: int) -> DataFrame:
     """Runs of repeated windows in pieces that occur once but share their anchor."""
-    shards = max(1, math.ceil(1.5 * mixed.count() / PIECES_AT_ONCE))
+    shards = max(1, math.ceil(4 * mixed.count() / PIECES_AT_ONCE))
 
     def compare(group: pa.Table) -> pa.Table:
         # what only copies have in common is known already
         anchor, n = group.column("anchor").to_numpy(), group.column("n").to_numpy()
         group = group.filter(pa.array(np.isin(anchor, anchor[n == 1])))
-        data, offsets = texts.utf8_bytes(
-            group.column("body").combine_chunks().cast(pa.large_binary()).view(pa.large_string()))
+        data, offsets = _bytes(group)
+        group = group.filter(pa.array(sharing_a_side(data, offsets, length, size)))
+        data, offsets = _bytes(group)
         found = repeated_windows(data, offsets[:-1], offsets[1:], length)
         found &= (group.column("n").to_numpy() == 1)[:, None]
         edge = np.diff(np.pad(found, ((0, 0), (1, 1))).view(np.int8), axis=1)
