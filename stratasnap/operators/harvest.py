@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import store_all
+
 OBJ_KEY = ["database_name", "object_id"]
 
 # Object types whose structure is exported.
@@ -293,9 +295,9 @@ class Catalog:
     def relations(self) -> dict[str, DataFrame]:
         return dict(self.__dict__)
 
-    def persist(self) -> "Catalog":
-        """Keep every relation once computed; a whole export reuses them many times."""
-        return Catalog(**{k: v.persist() for k, v in self.relations().items()})
+    def store(self) -> "Catalog":
+        """Write every relation once; a whole export reads them many times."""
+        return Catalog(**store_all(self.relations()))
 
 
 def restrict_to(df: DataFrame, databases: DataFrame | None) -> DataFrame:

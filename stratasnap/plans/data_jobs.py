@@ -47,20 +47,36 @@ def _found_spec(t: Tables, database: str, schema: str, table: str) -> DataFrame:
     ).select(*data.SPEC_KEY, "object_id", F.col("object_id").isNotNull().alias("found"))
 
 
-def table_layout(t: Tables, database: str, schema: str, table: str) -> ExportLayout:
-    """Exported columns, masks, identity and row order of one configured table."""
+def table_layout(t: Tables, database: str, schema: str, table: str,
+                 cat: harvest.Catalog | None = None) -> ExportLayout:
+    """Exported columns, masks, identity and row order of one configured table.
+
+    ``cat`` is the harvested catalog, if there is one already.
+    """
     in_db = F.lower("database_name") == database.lower()
-    objects = t.catalog_objects.filter(in_db)
+    if cat is None:
+        objects = t.catalog_objects.filter(in_db)
+        cols = harvest.harvest_columns(objects, t.catalog_columns.filter(in_db))
+        idx = harvest.harvest_indexes(objects, t.catalog_indexes.filter(in_db))
+    else:
+        cols, idx = cat.columns.filter(in_db), cat.indexes.filter(in_db)
     found = _found_spec(t, database, schema, table).persist()
     items = data.explode_column_lists(_spec_rows(t, database, schema, table)).persist()
-    cols = harvest.harvest_columns(objects, t.catalog_columns.filter(in_db))
+    try:
+        return _layout(schema, table, found, items, cols, idx)
+    finally:
+        found.unpersist()
+        items.unpersist()
+
+
+def _layout(schema: str, table: str, found: DataFrame, items: DataFrame, cols: DataFrame,
+            idx: DataFrame) -> ExportLayout:
     exportable = data.project_exportable(found, cols, items)
-    idx = harvest.harvest_indexes(objects, t.catalog_indexes.filter(in_db))
     order_rows = data.resolve_row_order(found, items, idx, exportable).result.collect()
     ex_rows = exportable.orderBy("column_id").collect()
     item_rows = items.orderBy("role", "ordinal").collect()
     if not ex_rows:
-        raise ValueError(f"table {database}.{schema}.{table} has no exportable columns")
+        raise ValueError(f"table {schema}.{table} has no exportable columns")
     columns = [ExportColumn(r.column_name, (r.system_type_name or "nvarchar").lower(),
                             bool(r.is_identity), bool(r.is_masked)) for r in ex_rows]
     order, desc = [], []

@@ -22,7 +22,7 @@ def target_catalog(t: Tables, default_env: str = config.DEFAULT_ENV):
     """Catalog relations and targets of the active online databases."""
     online = config.online_targets(t.export_databases, default_env)
     cat = harvest.harvest_catalog(t.catalog_objects, t.catalog_columns, t.catalog_indexes,
-                                  t.catalog_constraints, online).persist()
+                                  t.catalog_constraints, online).store()
     return cat, online
 
 
@@ -142,7 +142,7 @@ def generate_ddl_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_database_table_variants(spark: SparkSession, root: str) -> DataFrame:
-    cat = full_catalog(Tables(spark, root)).persist()
+    cat = full_catalog(Tables(spark, root)).store()
     tables = ddl.render_tables(cat).join(
         cat.objects.select(*harvest.OBJ_KEY, "schema_name", "object_name"), harvest.OBJ_KEY)
     return tables.groupBy(F.lower("schema_name").alias("schema_name_lower"),

@@ -1,7 +1,9 @@
 """The nightly export: build the hashed snapshot, then publish or check drift.
 
-One lazy plan covers every active database: structure files, data
-scripts, catalog files and agent jobs. Predictable failures (path
+Every active database is exported in the same few Spark jobs: structure
+files, data scripts, catalog files and agent jobs. Each of them is stored
+once, so counting, comparing and publishing read files instead of rendering
+them again. Predictable failures (path
 collisions, unknown configured columns) become per-scope outcomes instead
 of failing the whole job: a failed, missing or offline database keeps its
 previous rows and run id.
@@ -9,7 +11,8 @@ previous rows and run id.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +23,7 @@ from ..operators import (
     catalog, config, data, ddl, drift, harvest, jobs, snapshot, stored_rows,
 )
 from ..operators.events import EVENT_SCHEMA, Logged, union_events
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, store, store_all
 from ..sources.tables import Tables, table_path
 from .data_jobs import export_table, table_layout
 
@@ -39,6 +42,25 @@ class ExportSettings:
     job_patterns: tuple = jobs.DEFAULT_PATTERNS
 
 
+def stored_settings(t: Tables) -> ExportSettings:
+    """Settings of a run from ``export_settings`` and the active job name patterns.
+
+    Keys and the mode are read ignoring case; settings that are missing or
+    blank keep their defaults. Both tables are lists kept by hand.
+    """
+    given = {r.setting_key.lower(): r.setting_value for r in
+             t.export_settings.select("setting_key", "setting_value").collect() if r.setting_value}
+    usual = ExportSettings()
+    mode = given.get("exportmode", usual.mode)
+    patterns = t.export_job_patterns.filter("is_active").select("job_name_pattern").collect()
+    return ExportSettings(
+        default_env=given.get("environment", usual.default_env),
+        server_label=given.get("serverlabel", usual.server_label),
+        mode={m.lower(): m for m in MODES}.get(mode.lower(), mode),
+        max_rows=given.get("configdatamaxrows", usual.max_rows),
+        job_patterns=tuple(sorted(r.job_name_pattern for r in patterns)))
+
+
 def parquet_table_reader(spark: SparkSession, tables: dict[tuple[str, str, str], str]
                          ) -> TableReader:
     """Reader of configured user tables stored as Parquet, keyed ignoring case."""
@@ -62,52 +84,56 @@ class ExportBuild:
 
 
 def build_export(t: Tables, reader: TableReader, settings: ExportSettings) -> ExportBuild:
-    """All fresh snapshot rows of this run, the scopes that succeeded, and the log events."""
-    spark = t.spark
+    """All fresh snapshot rows of this run, the scopes that succeeded, and the log events.
+
+    Rows and events are stored once; both may be read any number of times.
+    """
     targets = config.resolve_targets(t.export_databases, settings.default_env)
-    online = targets.result.filter(F.col("availability") == "online")
+    online = store(targets.result.filter(F.col("availability") == "online"))
     cat = harvest.harvest_catalog(t.catalog_objects, t.catalog_columns, t.catalog_indexes,
-                                  t.catalog_constraints, online).persist()
+                                  t.catalog_constraints, online).store()
     paths = ddl.assign_paths(cat, t.catalog_objects, online)
-    ddl_files = ddl.assemble_files(paths.result, ddl.statements(cat, t.catalog_objects)).select(
-        "relative_path", F.col("database_name").alias("scope"), "object_type", "schema_name",
-        "object_name", "content")
-    scanned = data.scan_tables(t.export_table_specs, online, t.catalog_objects)
-    items = data.explode_column_lists(t.export_table_specs)
-    problems = data.validate_table_specs(scanned.result, items, cat.columns)
-    failed_cfg = problems.result.filter(F.col("problem") == "unknown_column") \
-        .select(F.col("database_name").alias("scope")).distinct()
     incomplete = ddl.incomplete_objects(cat, t.catalog_objects)
-    failed = failed_cfg.unionByName(ddl.failed_scopes(paths.events, incomplete.events)).distinct()
-    data_files, data_events, others = _data_files(t, reader, scanned.result, online, failed,
-                                                  settings)
+    found = data.scan_tables(t.export_table_specs, online, t.catalog_objects)
+    scanned = store(found.result)
+    items = data.explode_column_lists(t.export_table_specs)
+    problems = data.validate_table_specs(scanned, items, cat.columns)
+    kept = store_all({"problems": problems.result, "events": union_events(
+        targets.events, paths.events, incomplete.events, found.events, problems.events)})
+    failed = kept["problems"].filter(F.col("problem") == "unknown_column") \
+        .select(F.col("database_name").alias("scope")) \
+        .unionByName(ddl.failed_scopes(kept["events"])).distinct()
+    data_files, data_events, others = _data_files(t, cat, reader, scanned, online, failed, settings)
     failed = failed.unionByName(ddl.failed_scopes(data_events)).distinct()
-    stored = _stored_table_files(t, others, items, cat, problems.result, online)
-    recs = catalog.catalog_records(cat, scanned.result.filter("found").select(
-        "database_name", "object_id"))
-    cat_files = catalog.catalog_jsonl(recs, online).unionByName(
-        catalog.render_database_info(t.export_databases, online, settings.server_label).select(
-            "relative_path", F.col("database_name").alias("scope"),
-            F.lit("DatabaseInfo").alias("object_type"),
-            F.lit(None).cast("string").alias("schema_name"),
-            F.col("database_name").alias("object_name"), "content"))
+    stored = _stored_table_files(t, others, items, cat, kept["problems"], online)
+    recs = catalog.catalog_records(cat, scanned.filter("found").select("database_name", "object_id"))
+    info = catalog.render_database_info(t.export_databases, online, settings.server_label).select(
+        "relative_path", F.col("database_name").alias("scope"),
+        F.lit("DatabaseInfo").alias("object_type"),
+        F.lit(None).cast("string").alias("schema_name"),
+        F.col("database_name").alias("object_name"), "content")
     job_files = jobs.export_agent_jobs(t.agent_jobs, targets.result, settings.default_env,
                                        settings.server_label, settings.job_patterns)
-    fresh = ddl_files.unionByName(data_files).unionByName(stored.result).unionByName(cat_files) \
-        .unionByName(job_files.result.select(*FILE_COLUMNS))
-    succeeded = online.select(F.col("database_name").alias("scope")) \
-        .join(failed, "scope", "left_anti") \
-        .unionByName(spark.range(1).select(F.lit(snapshot.SERVER_SCOPE).alias("scope")))
     fail_events = failed.select(
         F.lit("ERROR").alias("log_level"), F.lit("T-SQL").alias("source"),
         F.col("scope").alias("database_name"),
         F.lit("Export of this database failed; its previous snapshot is kept.").alias("message"))
-    events = union_events(targets.events, paths.events, incomplete.events, scanned.events,
-                          problems.events, data_events, stored.events, fail_events)
-    return ExportBuild(fresh, succeeded, events)
+    parts = store_all({
+        "structure": ddl.assemble_files(paths.result, ddl.statements(cat, t.catalog_objects)).select(
+            "relative_path", F.col("database_name").alias("scope"), "object_type", "schema_name",
+            "object_name", "content"),
+        "typed tables": data_files, "stored tables": stored.result,
+        "catalogs": catalog.catalog_jsonl(recs, online).unionByName(info),
+        "jobs": job_files.result.select(*FILE_COLUMNS),
+        "events": union_events(data_events, stored.events, fail_events)})
+    events = kept["events"].unionByName(parts.pop("events"))
+    succeeded = online.select(F.col("database_name").alias("scope")) \
+        .join(failed, "scope", "left_anti") \
+        .unionByName(t.spark.range(1).select(F.lit(snapshot.SERVER_SCOPE).alias("scope")))
+    return ExportBuild(reduce(DataFrame.unionByName, parts.values()), succeeded, events)
 
 
-def _data_files(t: Tables, reader: TableReader, scanned: DataFrame, online: DataFrame,
+def _data_files(t: Tables, cat: harvest.Catalog, reader: TableReader, scanned: DataFrame, online: DataFrame,
                 failed: DataFrame, settings: ExportSettings):
     """Data scripts of configured tables with a source of their own, and the other specs.
 
@@ -129,7 +155,7 @@ def _data_files(t: Tables, reader: TableReader, scanned: DataFrame, online: Data
             others.append((spec.database_name, spec.schema_name, spec.table_name))
             continue
         try:
-            layout = table_layout(t, spec.database_name, spec.schema_name, spec.table_name)
+            layout = table_layout(t, spec.database_name, spec.schema_name, spec.table_name, cat)
             out = export_table(df, layout, spec.base_path, spec.database_name, settings.max_rows,
                                split_above_cap=True)
         except ValueError as problem:
@@ -195,26 +221,29 @@ def default_reader(t: Tables) -> TableReader:
 
 def export_snapshot(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return export_snapshot_with(t, default_reader(t), ExportSettings(), next_run_id(t)).result
+    return export_snapshot_with(t, default_reader(t), stored_settings(t), next_run_id(t)).result
 
 
 def _one(df: DataFrame) -> DataFrame:
     return df.withColumn("_one", F.lit(1))
 
 
-def nightly_export_cycle(spark: SparkSession, root: str, mode: str = "Export") -> DataFrame:
+def nightly_export_cycle(spark: SparkSession, root: str, mode: str | None = None) -> DataFrame:
     """Export, then plan the publish (Export) or check drift (DriftCheck); one run row.
 
+    ``mode`` replaces the one in the stored settings.
     A failed export is not published, so its row has no publish counts. The
     status comes from the run's own events (ERROR: Failed, WARN: Warning, else
     Succeeded; Off: Skipped).
     """
     t = Tables(spark, root)
-    settings = ExportSettings(mode=mode)
+    settings = stored_settings(t)
+    mode = mode or settings.mode
+    settings = replace(settings, mode=mode)
     run_id = next_run_id(t)
     out = export_snapshot_with(t, default_reader(t), settings, run_id)
-    new = out.result.persist()
-    counts = out.events.persist().agg(F.count_if(F.col("log_level") == "WARN").alias("warning_count"),
+    new = store(out.result)
+    counts = out.events.agg(F.count_if(F.col("log_level") == "WARN").alias("warning_count"),
                             F.count_if(F.col("log_level") == "ERROR").alias("error_count"))
     files = new.agg(F.count(F.lit(1)).alias("file_count"))
     failed = mode != "Off" and counts.first().error_count > 0

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the plans are designed for: adaptive execution re-plans joins as
 # broadcasts only when the measured shuffle side is small, coalesces small
@@ -43,3 +46,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; the row numbering of data exports "
             "materialises its sorted input there, so set it to shared storage")
     return found
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` below the checkpoint folder and read it back.
+
+    Later steps scan the stored columns they need, however often they do, and
+    a lost executor costs no more than its own tasks.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def store_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Store independent DataFrames side by side, so that small ones don't queue."""
+    with ThreadPoolExecutor(len(frames)) as pool:
+        return dict(zip(frames, pool.map(store, frames.values()), strict=True))

@@ -77,7 +77,7 @@ def tables(spark, sf001):
 
 @pytest.fixture(scope="module")
 def catalog(tables):
-    return harvest.harvest_catalog(*tables).persist()
+    return harvest.harvest_catalog(*tables).store()
 
 
 def _texts(df, column="stmt"):
