@@ -66,10 +66,29 @@ def name_levels(host: Column) -> dict[str, Column]:
             "host": host}
 
 
+def labelled_hosts(pages: DataFrame, labels: DataFrame, url: str = "url", key: str = "doc_id",
+                   quality: str = "quality") -> DataFrame:
+    """``host`` and ``is_good`` of the pages whose document has a quality label.
+
+    A page names its document by the number that ends its path, as in
+    ``/en/825`` or ``/en/825.html``. A document labelled twice is good if any
+    label says so; pages without such a number, or whose document has no
+    label, give no row.
+    """
+    host, path = host_and_path(F.col(url))
+    number = F.regexp_extract(path, r"/([0-9]{1,18})(?:\.[A-Za-z]+)?/?$", 1)
+    outcomes = labels.filter(F.col(key).isNotNull() & F.col(quality).isNotNull()).groupBy(
+        F.col(key).cast("bigint").alias("number")).agg((F.max(quality) > 0).alias("is_good"))
+    return pages.select(host.alias("host"), number.try_cast("bigint").alias("number")) \
+        .join(outcomes, "number").select("host", "is_good")
+
+
 def host_posteriors(labelled: DataFrame, least_weight: float = 2.0, most_weight: float = 200.0
                     ) -> dict[str, DataFrame]:
     """Posterior beta parameters ``good`` and ``bad`` of each suffix, domain and host.
 
+    ``n`` is the number of labels they rest on.
+
     ``labelled`` has columns ``host`` and ``is_good``. The prior's weight
     (in pages) is estimated for each level, within the given limits. Rows
     with a null in either column are left out.
@@ -93,7 +112,7 @@ def host_posteriors(labelled: DataFrame, least_weight: float = 2.0, most_weight:
             rows = rows.withColumn("prior", F.lit(overall))
         weight = _prior_weight(rows, least_weight, most_weight)
         out[level] = rows.select(
-            *names, (F.col("prior") * weight + F.col("k")).alias("good"),
+            *names, "n", (F.col("prior") * weight + F.col("k")).alias("good"),
             ((1 - F.col("prior")) * weight + F.col("n") - F.col("k")).alias("bad"))
     return out
 
@@ -121,15 +140,18 @@ def upper_bound(good: Column, bad: Column, z: float) -> Column:
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], labelled: DataFrame | None = None,
                url: str = "url", limit: float = 0.5, z: float = 1.645) -> DataFrame:
-    """Append ``host``, ``path``, ``rule``, ``good_rate`` and ``verdict`` to each page.
+    """Append ``host``, ``path``, ``rule``, ``good_rate``, ``n_labels`` and ``verdict`` to each page.
 
     A fitting rule decides. Otherwise the host's reputation does, learned
     from ``labelled`` (``host``, ``is_good``) or, without it, from the pages
-    themselves: those that a rule blocks are bad, all others good. Input
-    columns of those names are replaced.
+    themselves: those that a rule blocks are bad, all others good. ``n_labels``
+    tells how many labels ``good_rate`` rests on: those of the host or, if it
+    has none, of its domain or suffix. Null URLs have an empty host, which
+    nothing blocks unless its own labels do; repeated rows are judged alike.
+    Input columns of those names are replaced.
     """
     host, path = host_and_path(F.col(url))
-    made = {"host", "path", "rule", "good_rate", "verdict"}
+    made = {"host", "path", "rule", "good_rate", "n_labels", "verdict"}
     own = [c for c in pages.columns if c.lower() not in made or c == url]
     judged = pages.select(*[F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(own)],
                           host.alias("host"), path.alias("path"))
@@ -143,13 +165,14 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], labelled: DataFrame | Non
         *[c.alias(name) for name, c in name_levels(F.col("host")).items()])
     for i, level in enumerate(LEVELS):
         hosts = hosts.join(posteriors[level].select(
-            *LEVELS[:i + 1], F.struct("good", "bad").alias(f"at_{level}")),
+            *LEVELS[:i + 1], F.struct("good", "bad", "n").alias(f"at_{level}")),
             list(LEVELS[:i + 1]), "left")
     best = F.coalesce(*[F.col(f"at_{level}") for level in reversed(LEVELS)])
     hosts = hosts.select(F.col("host").alias("name"), best["good"].alias("good"),
-                         best["bad"].alias("bad"))
+                         best["bad"].alias("bad"), best["n"].alias("n"))
     bound = upper_bound(F.col("good"), F.col("bad"), z)
     return judged.join(hosts, F.col("host") == F.col("name"), "left").select(
         *[F.col(f"_{i}").alias(c) for i, c in enumerate(own)], "host", "path", "rule",
         (F.col("good") / (F.col("good") + F.col("bad"))).alias("good_rate"),
+        F.coalesce("n", F.lit(0)).alias("n_labels"),
         F.coalesce("by_rule", F.when(bound < limit, "block").otherwise("allow")).alias("verdict"))

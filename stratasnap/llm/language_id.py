@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from stratasnap.llm import texts
 
 UNDETERMINED = "und"
+#: More than there are human languages; of a dirty column with more values, the commonest are learned.
+MAX_LANGUAGES = 10_000
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 12
@@ -126,24 +128,26 @@ def _gradients(net: ByteNetwork, windows: np.ndarray, truth: np.ndarray) -> list
 
 
 def train(docs: DataFrame, language: str = "lang", text: str = "text", key: str = "doc_id",
-          per_language: int = 2000, max_languages: int = 200) -> ByteNetwork | None:
-    """Fit on about ``per_language`` texts, picked by key, of each of the commonest languages.
+          per_language: int = 2000, max_texts: int = 400_000) -> ByteNetwork | None:
+    """Fit on about ``per_language`` texts, picked by key, of each language.
 
+    With very many languages each gives fewer texts, ``max_texts`` together.
     Three places of each text are sampled, so no whole text reaches the
     driver. Returns None if no text has both a language and a letter.
     """
     labelled = docs.filter(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}"))
     sizes = (labelled.groupBy(language).count().orderBy(F.desc("count"), language)
-             .limit(max_languages).collect())
+             .limit(MAX_LANGUAGES).collect())
     if not sizes:
         return None
-    share = F.lit(0.0)
-    for name, n in sizes:
-        share = F.when(F.col(language) == name, min(1.0, per_language / n)).otherwise(share)
+    wanted = min(per_language, max_texts / len(sizes))
+    shares = docs.sparkSession.createDataFrame(
+        [(name, min(1.0, wanted / n)) for name, n in sizes], "__language string, __share double")
     draw = F.pmod(F.xxhash64(F.col(key), F.length(text)), F.lit(1 << 20)) / (1 << 20)
     places = [F.substring(F.col(text), (F.pmod(F.xxhash64(F.col(key), F.lit(k)), F.greatest(
         F.length(text) - 200, F.lit(1))) + 1).cast("int"), F.lit(WINDOW)) for k in range(3)]
-    rows = (labelled.filter(draw < share)
+    rows = (labelled.join(F.broadcast(shares), F.col(language) == F.col("__language"))
+            .filter(draw < F.col("__share"))
             .select(F.col(language).alias("language"), F.explode(F.array(*places)).alias("text"))
             .orderBy(F.xxhash64("text"), "language").toArrow())
     return train_network(rows.column("text").to_pylist(), rows.column("language").to_pylist())

@@ -34,10 +34,14 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Allow or block each page by URL rules and, where none fits, by its host's reputation."""
+    """Allow or block each page by URL rules and, where none fits, by its host's reputation.
+
+    Reputations rest on the quality labels of the documents behind the pages.
+    """
     pages = read_table(spark, root, "pages").select("page_id", "url")
-    return host_reputation.judge_urls(pages, URL_RULES).select(
-        "page_id", "host", "path", "rule", "verdict", "good_rate")
+    labelled = host_reputation.labelled_hosts(pages, read_table(spark, root, "labels"))
+    return host_reputation.judge_urls(pages, URL_RULES, labelled).select(
+        "page_id", "host", "path", "rule", "verdict", "good_rate", "n_labels")
 
 
 def languages(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stratasnap.llm import decontamination, host_reputation, quality_rules
 from stratasnap.llm.host_reputation import UrlRule
 from stratasnap.llm.main_text import extract, main_text
+from stratasnap.llm.queries import url_verdicts
 
 RULES = [UrlRule("allow", "com"), UrlRule("block", "ex.com", "/en/"),
          UrlRule("allow", "www.ex.com", "/en/")]
@@ -38,6 +39,21 @@ def test_bad_hosts_are_blocked_and_new_ones_inherit(spark):
                      "new.good.org": "allow", "other.net": "allow"}
 
 
+def test_pages_are_labelled_by_their_documents(spark, scratch):
+    # made-up pages: all documents of one host have the label 0, one of them has two labels
+    urls = [f"http://{host}/en/{i}{end}" for i, (host, end) in enumerate(
+        [("bad.ex.net", ".html"), ("ok.ex.org", "/?q=7")] * 40)]
+    urls += [None, "", "http://bad.ex.net", "http://ok.ex.org/a/99999999999999999999", urls[0]]
+    spark.createDataFrame(list(enumerate(urls)), "page_id int, url string") \
+        .write.parquet(f"{scratch}/pages.parquet")
+    labels = [(i, i % 2) for i in range(80)] + [(1, 0), (None, 0), (3, None), (5000, 0)]
+    spark.createDataFrame(labels, "doc_id bigint, quality int").write.parquet(f"{scratch}/labels.parquet")
+    found = {r.page_id: r for r in url_verdicts(spark, scratch).collect()}
+    assert len(found) == len(urls)
+    assert {i for i, r in found.items() if r.verdict == "block"} == {*range(0, 80, 2), 82, 84}
+    assert (found[82].n_labels, found[83].n_labels, found[80].n_labels) == (41, 40, 0)
+
+
 def test_main_text_leaves_out_what_surrounds_an_article(spark):
     # a made-up page
     page = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
