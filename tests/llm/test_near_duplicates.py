@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from stratasnap.llm import near_duplicates
@@ -85,6 +86,26 @@ def test_texts_that_only_share_a_common_passage(spark, monkeypatch):
     assert sum(compared) < 2 * len(rows)
 
 
+def test_variants_of_one_text_are_compared_by_their_differences():
+    draw = random.Random(3)
+    sets, changed = [], 0
+    for i in range(120):
+        new = {draw.randrange(400): 1000 * i + 1000 + k for k in range(draw.choice([5, 40, 70]))}
+        changed += 2 * len(new)
+        sets.append(np.array(sorted(new.get(k, k) for k in range(400)), np.uint64))
+    assert len(near_duplicates._differences(sets)[0]) == changed
+    group = list(range(120))
+    for a, b in near_duplicates.links_in_group(sets, np.arange(120), 0.75):
+        group = [group[a] if g == group[b] else g for g in group]
+    expected = list(range(120))
+    for i in range(120):
+        for j in range(i):
+            both = len(np.intersect1d(sets[i], sets[j]))
+            if 100 * both >= 75 * (len(sets[i]) + len(sets[j]) - both):
+                expected = [expected[j] if g == expected[i] else g for g in expected]
+    assert [group.index(g) for g in group] == [expected.index(g) for g in expected]
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(200).selectExpr("id AS a", "id + 1 AS b").unionAll(
         spark.sql("SELECT 900L AS a, 901L AS b"))
