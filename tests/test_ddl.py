@@ -102,6 +102,26 @@ def test_table(catalog):
         "    CONSTRAINT [CK_Id] CHECK ([Id]>(0))", ")"])
 
 
+def test_large_catalogs_are_dealt_out_over_more_tasks(spark, tables, monkeypatch):
+    times = spark.range(50).withColumnRenamed("id", "n")
+    many = [t.crossJoin(times).withColumn(key, F.col(key) + 10 * F.col("n")).drop("n") for t, key in
+            zip(tables, ("object_id", "object_id", "object_id", "parent_object_id"), strict=True)]
+    usual = harvest.harvest_catalog(*many)
+    monkeypatch.setattr(harvest, "ROWS_PER_TASK", 20)
+    dealt = harvest.harvest_catalog(*many)
+    assert dealt.parts > usual.parts
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # such catalogs aren't broadcast
+    try:
+        assert ddl.table_bodies(dealt).rdd.getNumPartitions() == dealt.parts
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    for render in (ddl.render_tables, ddl.render_types):
+        found = sorted(render(dealt).collect())
+        assert len(found) >= 50
+        assert found == sorted(render(usual).collect())
+
+
 def test_statements_beside_the_table(catalog, tables):
     assert _texts(ddl.render_indexes(catalog)) == [
         "CREATE UNIQUE NONCLUSTERED INDEX [IX_Name] ON [sales].[Orders] ([Name] DESC, [Id] ASC) "
