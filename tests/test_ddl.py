@@ -1,6 +1,7 @@
 """Statements and files of a small catalog, compared with texts written by hand."""
 
 import json
+import re
 from dataclasses import replace
 
 import pytest
@@ -122,6 +123,11 @@ def test_large_catalogs_are_dealt_out_over_more_tasks(spark, tables, monkeypatch
         assert found == sorted(render(usual).collect())
 
 
+def test_each_kind_of_body_line_is_sorted_in_tasks_of_its_own(catalog):
+    plan = ddl.table_bodies(replace(catalog, parts=3))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(object_id#\d+L?, \d+\), REPARTITION", plan)) == 4
+
+
 def test_statements_beside_the_table(catalog, tables):
     assert _texts(ddl.render_indexes(catalog)) == [
         "CREATE UNIQUE NONCLUSTERED INDEX [IX_Name] ON [sales].[Orders] ([Name] DESC, [Id] ASC) "
