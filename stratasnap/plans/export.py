@@ -92,6 +92,7 @@ def build_export(t: Tables, reader: TableReader, settings: ExportSettings) -> Ex
     online = store(targets.result.filter(F.col("availability") == "online"))
     cat = harvest.harvest_catalog(t.catalog_objects, t.catalog_columns, t.catalog_indexes,
                                   t.catalog_constraints, online).store()
+    cat = ddl.store_rendered(cat, t.catalog_objects)
     paths = ddl.assign_paths(cat, t.catalog_objects, online)
     incomplete = ddl.incomplete_objects(cat, t.catalog_objects)
     found = data.scan_tables(t.export_table_specs, online, t.catalog_objects)

@@ -128,6 +128,15 @@ def test_each_kind_of_body_line_is_sorted_in_tasks_of_its_own(catalog):
     assert len(re.findall(r"Exchange hashpartitioning\(object_id#\d+L?, \d+\), REPARTITION", plan)) == 4
 
 
+def test_stored_lines_are_read_instead_of_rendered_again(catalog, tables):
+    stored = ddl.store_rendered(catalog, tables[0])
+    files = ddl.table_bodies(stored).inputFiles()
+    assert files and all("/stored-" in f for f in files)
+    found, usual = (sorted(ddl.all_statements(c, tables[0]).collect(), key=str)
+                    for c in (stored, catalog))
+    assert found == usual
+
+
 def test_statements_beside_the_table(catalog, tables):
     assert _texts(ddl.render_indexes(catalog)) == [
         "CREATE UNIQUE NONCLUSTERED INDEX [IX_Name] ON [sales].[Orders] ([Name] DESC, [Id] ASC) "
