@@ -95,18 +95,19 @@ def build_export(t: Tables, reader: TableReader, settings: ExportSettings) -> Ex
     cat = ddl.store_rendered(cat, t.catalog_objects)
     paths = ddl.assign_paths(cat, t.catalog_objects, online)
     incomplete = ddl.incomplete_objects(cat, t.catalog_objects)
-    found = data.scan_tables(t.export_table_specs, online, t.catalog_objects)
-    scanned = store(found.result)
+    scanned = store(data.scan_tables(t.export_table_specs, online, t.catalog_objects).result)
     items = data.explode_column_lists(t.export_table_specs)
-    problems = data.validate_table_specs(scanned, items, cat.columns)
+    columns = store(data.configured_columns(scanned, cat.columns))
+    problems = data.validate_table_specs(scanned, items, columns)
     kept = store_all({"problems": problems.result, "events": union_events(
-        targets.events, paths.events, incomplete.events, found.events, problems.events)})
+        targets.events, paths.events, incomplete.events, data.missing_tables(scanned),
+        problems.events)})
     failed = kept["problems"].filter(F.col("problem") == "unknown_column") \
         .select(F.col("database_name").alias("scope")) \
         .unionByName(ddl.failed_scopes(kept["events"])).distinct()
     data_files, data_events, others = _data_files(t, cat, reader, scanned, online, failed, settings)
     failed = failed.unionByName(ddl.failed_scopes(data_events)).distinct()
-    stored = _stored_table_files(t, others, items, cat, kept["problems"], online)
+    stored = _stored_table_files(t, others, items, columns, cat.indexes, kept["problems"], online)
     recs = catalog.catalog_records(cat, scanned.filter("found").select("database_name", "object_id"))
     info = catalog.render_database_info(t.export_databases, online, settings.server_label).select(
         "relative_path", F.col("database_name").alias("scope"),
@@ -171,10 +172,10 @@ def _data_files(t: Tables, cat: harvest.Catalog, reader: TableReader, scanned: D
     return files, _events(spark, events), scanned.join(names, data.SPEC_KEY, "left_semi")
 
 
-def _stored_table_files(t: Tables, scanned: DataFrame, items: DataFrame, cat: harvest.Catalog,
-                        problems: DataFrame, online: DataFrame) -> Logged:
+def _stored_table_files(t: Tables, scanned: DataFrame, items: DataFrame, columns: DataFrame,
+                        indexes: DataFrame, problems: DataFrame, online: DataFrame) -> Logged:
     """Data scripts of the tables whose rows are stored together as text cells."""
-    layouts = stored_rows.script_layouts(scanned, items, cat.columns, cat.indexes, problems)
+    layouts = stored_rows.script_layouts(scanned, items, columns, indexes, problems)
     checkpoint_dir(t.spark)
     parts = stored_rows.table_scripts(t.user_table_rows, layouts.result.checkpoint(), online)
     return Logged(parts.select(

@@ -103,6 +103,16 @@ def test_table(catalog):
         "    CONSTRAINT [CK_Id] CHECK ([Id]>(0))", ")"])
 
 
+def test_repeated_dumps_count_once_without_aggregating_wide_rows(tables, capsys):
+    objects, columns = (t.union(t) for t in tables[:2])
+    found = harvest.harvest_columns(objects, columns)
+    assert sorted((r.object_id, r.column_id) for r in found.collect()) == [
+        (1, 1), (1, 2), (1, 4), (6, 1)]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortAggregate" not in plan and "SortMergeJoin" not in plan
+
+
 def test_large_catalogs_are_dealt_out_over_more_tasks(spark, tables, monkeypatch):
     times = spark.range(50).withColumnRenamed("id", "n")
     many = [t.crossJoin(times).withColumn(key, F.col(key) + 10 * F.col("n")).drop("n") for t, key in
